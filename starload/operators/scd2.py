@@ -136,14 +136,11 @@ def scd2_sync(
     source stay open.  Syncing the same snapshot again changes nothing.
     """
     check_flag_type(dim, spec, conv)
-    spark = dim.sparkSession
-    scratch = scratch or new_folder(spark, "scd2")
+    scratch = scratch or new_folder(dim.sparkSession, "scd2")
     keys = list(spec.business_key)
     closing = [CHANGED, VANISHED] if close_absent else [CHANGED]
 
-    j_path = f"{scratch}/classified"
-    classify(dim, source, spec, conv, rejected).write.mode("overwrite").parquet(j_path)
-    j = spark.read.parquet(j_path)
+    j = classify(dim, source, spec, conv, rejected)
     action = F.col("_action")
 
     closes = action.isin(closing)

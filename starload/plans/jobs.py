@@ -547,9 +547,9 @@ def _merge_inputs(spark, source_dir, extract_date=LAST_EXTRACT):
     sources = _sources(spark, source_dir)
     wh = _warehouse_after(spark, sources, previous_extract(sources, extract_date))
     load = IncrementalLoad(wh, sources, extract_date)
-    results = load.execute(stop_before=4)
-    if any(r.status != 1 for r in results):
-        raise RuntimeError(f"dimension steps failed: {[(r.name, r.message) for r in results]}")
+    load.execute(stop_before=4)
+    if any(r.status != 1 for r in load.results):
+        raise RuntimeError(f"dimension steps failed: {[(r.name, r.message) for r in load.results]}")
     return wh.read("FactOrders"), load.fact_source(), load
 
 

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.calendar import DEFAULT_END, DEFAULT_START, fill_dim_dates
@@ -42,8 +42,8 @@ from starload.plans.star import (
     rejected_customers,
     rejected_products,
 )
-from starload.sources.extracts import as_date, extract_dates, quarantine_as_json, read_sources
-from starload.sources.schemas import QUARANTINE_SCHEMA, SOURCE_TABLES, STATUS_SCHEMA
+from starload.sources.extracts import as_date, extract_dates, quarantine_report, read_sources
+from starload.sources.schemas import SOURCE_TABLES, STATUS_SCHEMA
 from starload.sources.warehouse import Warehouse
 from starload.specs import FLUSH_FILL, INCREMENTAL, DimensionSpec, FlagConvention
 
@@ -109,19 +109,22 @@ def count_path(spark: SparkSession, path: str) -> int:
 
 
 def source_quarantine(snap: Snapshot) -> DataFrame:
-    """Rejected source rows of one extract and fact lines set aside, as JSON rows."""
-    parts = [quarantine_as_json(snap.sources[t].where(F.col("extract_date") == F.lit(snap.extract_date)), t)
-             for t in SOURCE_TABLES]
-    lines = quarantined_lines(snap)
-    parts.append(lines.select(
+    """What one run sets aside: rejected source keys and fact lines, with reason and rows.
+
+    Source keys come from the key profile (``conflicting_key`` per key,
+    ``null_key`` per table); fact lines are those of conflicting headers and
+    prices that do not fit decimal(10,2).  Conflicting lines are already
+    listed as conflicting ``order_details`` keys.
+    """
+    at = {t: snap.sources[t].where(F.col("extract_date") == F.lit(snap.extract_date)) for t in SOURCE_TABLES}
+    keys = quarantine_report(at)
+    lines = quarantined_lines(snap).where(F.col("reason") != "conflicting_line")
+    line_report = lines.groupBy("order_id", "product_id", "reason").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("order_details").alias("table_name"),
         F.lit(snap.extract_date).alias("extract_date"),
         F.concat_ws("/", F.col("order_id").cast("string"), F.col("product_id").cast("string")).alias("business_key"),
-        "reason",
-        F.to_json(F.struct("order_id", "product_id", "unit_price", "quantity")).alias("row_json"),
-    ))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in QUARANTINE_SCHEMA.fields])
+        "reason", F.col("rows").cast("bigint"))
+    return keys.unionByName(line_report)
 
 
 # --------------------------------------------------------------------- shared
@@ -372,21 +375,24 @@ class IncrementalLoad:
         target = self.wh.read("FactOrders")
         source = self.fact_source()
         on = list(self.opts.merge_on)
-        before = target.count()
         if list(on) != FACT_KEY:
             conflicts = merge_conflicts(target, source, on).count()
             if conflicts:
-                raise StepFailed(f"MERGE failed: {conflicts} order numbers match several source rows", before)
+                raise StepFailed(f"MERGE failed: {conflicts} order numbers match several source rows",
+                                 target.count())
         actions = merge_actions(target, source, on, check_conflicts=False)
-        path = self.wh.write_side_table(self.run.run_id, "FactOrders_actions", actions)
+        obs = Observation()
+        counted = actions.observe(obs, *[F.count(F.when(F.col("action") == a, 1)).alias(a)
+                                         for a in ("insert", "update", "delete", "unchanged")])
+        path = self.wh.write_side_table(self.run.run_id, "FactOrders_actions", counted)
+        counts = obs.get
         self.actions = self.wh.spark.read.parquet(path)
         rows = self.run.stage("FactOrders", merged_table(self.actions, FACT_COLUMNS))
         report = self.run.check_foreign_keys().collect()
         failed = [r.constraint_name for r in report if not r.passed]
         if failed:
             self.run.staged.pop("FactOrders")
-            raise StepFailed("orphan keys: " + ", ".join(failed), before)
-        counts = {r["action"]: r["count"] for r in self.actions.groupBy("action").count().collect()}
+            raise StepFailed("orphan keys: " + ", ".join(failed), target.count())
         return rows, True, ", ".join(f"{k} {counts.get(k, 0)}" for k in ("insert", "update", "delete", "unchanged"))
 
     def steps(self):
