@@ -121,8 +121,8 @@ def run_date_key(run_date: str | dt.date | None = None) -> int:
 def normalized_text(c: ColumnOrName) -> Column:
     """Text folded for comparison that ignores case and trailing blanks.
 
-    Upper then lower case folds letters such as the sharp s as Unicode case
-    folding does; only trailing spaces are removed, leading blanks and
-    accents still count.
+    Letters are lower-cased one by one with the Unicode case mapping; only
+    trailing spaces are removed, so leading blanks and accents still count.
+    (A full case folding would also equate the sharp s with "ss".)
     """
-    return F.lower(F.upper(F.rtrim(_col(c))))
+    return F.lower(F.rtrim(_col(c)))

@@ -47,7 +47,9 @@ class Warehouse:
     @classmethod
     def create(cls, spark: SparkSession, flag_type: DataType = IntegerType()) -> "Warehouse":
         """A new, empty warehouse in a fresh folder below the shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), flag_type)
+        wh = cls(spark, new_folder(spark, "warehouse"), flag_type)
+        wh._published, wh._seq = {}, 0
+        return wh
 
     # ----------------------------------------------------------------- manifest
     def _load_manifest(self) -> None:
