@@ -42,7 +42,7 @@ from starload.plans.star import (
     rejected_customers,
     rejected_products,
 )
-from starload.sources.extracts import as_date, extract_dates, quarantine_report, read_sources
+from starload.sources.extracts import as_date, extract_dates, read_sources
 from starload.sources.schemas import SOURCE_TABLES, STATUS_SCHEMA
 from starload.sources.warehouse import Warehouse
 from starload.specs import FLUSH_FILL, INCREMENTAL, DimensionSpec, FlagConvention
@@ -111,20 +111,18 @@ def count_path(spark: SparkSession, path: str) -> int:
 def source_quarantine(snap: Snapshot) -> DataFrame:
     """What one run sets aside: rejected source keys and fact lines, with reason and rows.
 
-    Source keys come from the key profile (``conflicting_key`` per key,
-    ``null_key`` per table); fact lines are those of conflicting headers and
-    prices that do not fit decimal(10,2).  Conflicting lines are already
-    listed as conflicting ``order_details`` keys.
+    Source keys come from the snapshot's key profiles (``conflicting_key``
+    per key, ``null_key`` per table); fact lines are those of conflicting
+    headers and prices that do not fit decimal(10,2).  Conflicting lines
+    are already listed as conflicting ``order_details`` keys.
     """
-    at = {t: snap.sources[t].where(F.col("extract_date") == F.lit(snap.extract_date)) for t in SOURCE_TABLES}
-    keys = quarantine_report(at)
     lines = quarantined_lines(snap).where(F.col("reason") != "conflicting_line")
     line_report = lines.groupBy("order_id", "product_id", "reason").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("order_details").alias("table_name"),
         F.lit(snap.extract_date).alias("extract_date"),
         F.concat_ws("/", F.col("order_id").cast("string"), F.col("product_id").cast("string")).alias("business_key"),
         "reason", F.col("rows").cast("bigint"))
-    return keys.unionByName(line_report)
+    return snap.quarantine_report().unionByName(line_report)
 
 
 # --------------------------------------------------------------------- shared
@@ -195,9 +193,10 @@ class FullReload:
     def __init__(self, wh: Warehouse, sources: dict[str, DataFrame], extract_date, conv: FlagConvention = FLUSH_FILL,
                  calendar: tuple = (DEFAULT_START, DEFAULT_END), on_error: str = "stop"):
         self.wh, self.conv, self.calendar, self.on_error = wh, conv, calendar, on_error
-        self.snap = Snapshot(sources, as_date(extract_date))
-        self.run_key = key_of_date(self.snap.extract_date)
-        self.run = _Run(wh, f"full-{self.snap.extract_date.isoformat()}")
+        d = as_date(extract_date)
+        self.run = _Run(wh, f"full-{d.isoformat()}")
+        self.snap = Snapshot(sources, d, self.run.scratch("sources"))
+        self.run_key = key_of_date(d)
         self.results: list[StepResult] = []
         self.published = False
 
@@ -351,9 +350,10 @@ class IncrementalLoad:
     def __init__(self, wh: Warehouse, sources: dict[str, DataFrame], extract_date, run_date=None,
                  options: IncrementalOptions = IncrementalOptions()):
         self.wh, self.opts = wh, options
-        self.snap = Snapshot(sources, as_date(extract_date))
-        self.run_key = key_of_date(parse_date(run_date) if run_date is not None else self.snap.extract_date)
-        self.run = _Run(wh, f"inc-{self.snap.extract_date.isoformat()}")
+        d = as_date(extract_date)
+        self.run = _Run(wh, f"inc-{d.isoformat()}")
+        self.snap = Snapshot(sources, d, self.run.scratch("sources"))
+        self.run_key = key_of_date(parse_date(run_date) if run_date is not None else d)
         self.results: list[StepResult] = []
         self.actions: DataFrame | None = None
         self.published_tables: list[str] = []
@@ -455,7 +455,8 @@ def replay_dimension(wh: Warehouse, sources: dict[str, DataFrame], which: str, t
     """Build one dimension's history by syncing every extract up to ``through``."""
     for d in extracts_through(sources, through):
         run = _Run(wh, f"{which}-{d.isoformat()}")
-        sync_dimension(run, Snapshot(sources, d), which, options, key_of_date(d), close_absent)
+        sync_dimension(run, Snapshot(sources, d, run.scratch("sources")), which, options, key_of_date(d),
+                       close_absent)
         run.publish([which])
     return wh.read(which)
 

@@ -15,7 +15,7 @@ on a twentieth of the orders) when it is not.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from starload.functions.columns import cast_text, date_key, fits_decimal, round_half_away
 from starload.operators.keys import key_versions, lookup_surrogate_key
 from starload.sources.extracts import (
+    ROWS,
     VARIANTS,
+    any_null,
     at_extract,
     key_profile,
-    loadable_rows,
-    rejected_keys,
+    key_text,
 )
-from starload.sources.schemas import FACT_ORDERS_SCHEMA
+from starload.sources.schemas import BUSINESS_KEYS, FACT_ORDERS_SCHEMA
 from starload.specs import DimensionSpec, ForeignKey
 
 PRODUCTS = DimensionSpec(
@@ -66,16 +67,64 @@ DROP_REASONS = [
 ]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Snapshot:
-    """The five source tables of one extract date."""
+    """The five source tables of one extract date, with each table's key profile.
+
+    The key profile (distinct rows per business key, see ``key_profile``)
+    feeds the loadable rows, the rejected keys and the quarantine report.
+    With ``scratch`` set, each profile is written there once and read back,
+    so a load run profiles every source table a single time.
+    """
 
     sources: dict[str, DataFrame]
     extract_date: dt.date
+    scratch: str | None = None
+    _profiles: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return at_extract(self.sources[name], self.extract_date)
 
+    def profile(self, name: str) -> DataFrame:
+        if name not in self._profiles:
+            prof = key_profile(self.table(name), BUSINESS_KEYS[name])
+            if self.scratch is not None:
+                path = f"{self.scratch}/profile_{name}"
+                prof.write.mode("overwrite").parquet(path)
+                prof = prof.sparkSession.read.parquet(path)
+            self._profiles[name] = prof
+        return self._profiles[name]
+
+    def loadable(self, name: str) -> DataFrame:
+        """Distinct rows whose non-null key carries one distinct row."""
+        keys = BUSINESS_KEYS[name]
+        cols = [c for c in self.sources[name].columns if c != "extract_date"]
+        return self.profile(name).where(~any_null(keys) & (F.col(VARIANTS) == 1)).select(*cols)
+
+    def rejected(self, name: str) -> DataFrame:
+        """Non-null keys with two or more distinct rows."""
+        keys = BUSINESS_KEYS[name]
+        return self.profile(name).where(~any_null(keys) & (F.col(VARIANTS) > 1)).select(*keys)
+
+    def quarantine_report(self) -> DataFrame:
+        """Rejected keys of every source table: reason, key text and rows."""
+        parts = []
+        for name in self.sources:
+            keys = BUSINESS_KEYS[name]
+            null_key = any_null(keys)
+            tagged = self.profile(name).where(null_key | (F.col(VARIANTS) > 1)).select(
+                F.lit(name).alias("table_name"),
+                F.lit(self.extract_date).alias("extract_date"),
+                F.when(null_key, F.lit(None).cast("string")).otherwise(key_text(keys)).alias("business_key"),
+                F.when(null_key, F.lit("null_key")).otherwise(F.lit("conflicting_key")).alias("reason"),
+                F.col(ROWS).alias("rows"))
+            parts.append(tagged.groupBy("table_name", "extract_date", "business_key", "reason")
+                         .agg(F.sum("rows").cast("bigint").alias("rows")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
 
 # ------------------------------------------------------------------ dimensions
 
@@ -85,8 +134,8 @@ def dim_products_source(snap: Snapshot) -> DataFrame:
     Products and categories with a null or conflicting key are rejected;
     products without a remaining category drop out (inner join).
     """
-    products = loadable_rows(snap.table("product_extracts"), ("product_id",))
-    categories = loadable_rows(snap.table("category_extracts"), ("category_id",))
+    products = snap.loadable("product_extracts")
+    categories = snap.loadable("category_extracts")
     joined = products.join(categories.select("category_id", "category_name"), "category_id", "inner")
     return joined.select(
         F.col("product_id").alias("ProductID"),
@@ -98,13 +147,13 @@ def dim_products_source(snap: Snapshot) -> DataFrame:
 
 def rejected_products(snap: Snapshot) -> DataFrame:
     """Product ids with conflicting rows in the extract: left untouched by a sync."""
-    return rejected_keys(snap.table("product_extracts"), ("product_id",)).select(
+    return snap.rejected("product_extracts").select(
         F.col("product_id").alias("ProductID"))
 
 
 def dim_customers_source(snap: Snapshot) -> DataFrame:
     """Each loadable customer, name, city and country cut to 100 characters."""
-    customers = loadable_rows(snap.table("customer_extracts"), ("customer_id",))
+    customers = snap.loadable("customer_extracts")
     return customers.select(
         F.col("customer_id").alias("CustomerID"),
         cast_text("company_name", TEXT_LENGTH).alias("CustomerName"),
@@ -114,7 +163,7 @@ def dim_customers_source(snap: Snapshot) -> DataFrame:
 
 
 def rejected_customers(snap: Snapshot) -> DataFrame:
-    return rejected_keys(snap.table("customer_extracts"), ("customer_id",)).select(
+    return snap.rejected("customer_extracts").select(
         F.col("customer_id").alias("CustomerID"))
 
 
@@ -128,7 +177,7 @@ def priced(df: DataFrame) -> DataFrame:
 
 def keyed_headers(snap: Snapshot, dim_customers: DataFrame, dim_dates: DataFrame, versions: str) -> DataFrame:
     """Loadable order headers with ``OrderDateKey`` in the calendar and a ``CustomerKey``."""
-    headers = loadable_rows(snap.table("order_headers"), ("order_id",))
+    headers = snap.loadable("order_headers")
     dated = headers.select("order_id", "customer_id", date_key("order_date").alias("OrderDateKey"))
     in_calendar = dated.join(dim_dates.select(F.col("DateKey").alias("OrderDateKey")), "OrderDateKey", "left_semi")
     return lookup_surrogate_key(in_calendar, dim_customers, CUSTOMERS, ["customer_id"], versions)
@@ -136,7 +185,7 @@ def keyed_headers(snap: Snapshot, dim_customers: DataFrame, dim_dates: DataFrame
 
 def loadable_lines(snap: Snapshot) -> DataFrame:
     """Distinct order lines whose (order, product) carries one row and whose price fits."""
-    lines = loadable_rows(snap.table("order_details"), ("order_id", "product_id"))
+    lines = snap.loadable("order_details")
     return priced(lines).where(F.col("_fits"))
 
 
@@ -174,8 +223,8 @@ def classified_lines(snap: Snapshot, dim_products: DataFrame, dim_customers: Dat
     many distinct rows the entry stands for: conflicting keys stand for all
     their variants).
     """
-    line_prof = key_profile(snap.table("order_details"), ("order_id", "product_id"))
-    head_prof = key_profile(snap.table("order_headers"), ("order_id",)).select(
+    line_prof = snap.profile("order_details")
+    head_prof = snap.profile("order_headers").select(
         "order_id", F.col(VARIANTS).alias("_h_variants"), "customer_id", "order_date")
     prods = key_versions(dim_products, PRODUCTS).select(
         F.col("ProductID").alias("product_id"), F.lit(True).alias("_known_product"))
@@ -224,14 +273,18 @@ def quarantined_lines(snap: Snapshot) -> DataFrame:
     fit decimal(10,2).  Shape: ``order_id, product_id, unit_price, quantity,
     reason``; conflicting keys list every variant.
     """
-    details = snap.table("order_details").distinct()
-    line_prof = key_profile(details.where(F.col("product_id").isNotNull()), ("order_id", "product_id"))
-    bad_keys = line_prof.where(F.col(VARIANTS) > 1).select("order_id", "product_id")
-    conflicting = details.join(bad_keys, ["order_id", "product_id"], "left_semi").withColumn(
-        "reason", F.lit("conflicting_line"))
-    bad_headers = rejected_keys(snap.table("order_headers"), ("order_id",))
-    of_bad_header = details.join(bad_headers, "order_id", "left_semi").withColumn(
-        "reason", F.lit("conflicting_header"))
-    overflow = priced(details).where(~F.col("_fits")).select(*details.columns).withColumn(
-        "reason", F.lit("price_overflow"))
+    prof = snap.profile("order_details")
+    cols = ["order_id", "product_id", "unit_price", "quantity"]
+    known = F.col("product_id").isNotNull()
+    conflicting_keys = prof.where(known & (F.col(VARIANTS) > 1)).select("order_id", "product_id")
+    details = snap.table("order_details")
+    conflicting = (details.join(conflicting_keys, ["order_id", "product_id"], "left_semi").distinct()
+                   .withColumn("reason", F.lit("conflicting_line")))
+    # Keys with one distinct row are that row; null product ids group as one
+    # key in the profile, so their distinct rows come from the table itself.
+    unique = prof.where(known & (F.col(VARIANTS) == 1)).select(*cols).unionByName(
+        details.where(~known).select(*cols).distinct())
+    of_bad_header = (unique.join(snap.rejected("order_headers"), "order_id", "left_semi")
+                     .withColumn("reason", F.lit("conflicting_header")))
+    overflow = priced(unique).where(~F.col("_fits")).select(*cols).withColumn("reason", F.lit("price_overflow"))
     return conflicting.unionByName(of_bad_header).unionByName(overflow)
