@@ -144,3 +144,106 @@ FROM {table} WHERE {any_null} GROUP BY extract_date
 
 
 QUARANTINE_REPORT_SQL = " UNION ALL ".join(_quarantine(t, k) for t, k in _KEYS.items())
+
+
+# Loadable rows of every extract: distinct rows whose non-null key carries one row in that extract.
+_LOADABLE_BY_EXTRACT = """
+    {name} AS (SELECT DISTINCT * FROM {table} WHERE {key} IS NOT NULL),
+    {name}_keys AS (SELECT extract_date, {key} FROM {name} GROUP BY extract_date, {key} HAVING count(*) = 1),
+    {name}_ok AS (SELECT {name}.* FROM {name} JOIN {name}_keys USING (extract_date, {key}))"""
+
+
+def _change_summary(dimension: str, view: str) -> str:
+    return f"""
+SELECT '{dimension}' AS dimension, g.e AS extract_date, g.change, CAST(coalesce(n.keys, 0) AS BIGINT) AS keys
+FROM (SELECT e, p, change FROM pairs_{dimension},
+      (VALUES ('new'), ('returned'), ('changed'), ('unchanged'), ('vanished')) t(change)) g
+LEFT JOIN (
+  SELECT e, change, count(*) AS keys FROM (
+    SELECT pr.e,
+           CASE WHEN b.k IS NOT NULL AND a.a1 IS NOT DISTINCT FROM b.a1 AND a.a2 IS NOT DISTINCT FROM b.a2
+                     AND a.a3 IS NOT DISTINCT FROM b.a3 THEN 'unchanged'
+                WHEN b.k IS NOT NULL THEN 'changed'
+                WHEN EXISTS (SELECT 1 FROM {view} o WHERE o.k = a.k AND o.extract_date < pr.p) THEN 'returned'
+                ELSE 'new' END AS change
+    FROM pairs_{dimension} pr
+    JOIN {view} a ON a.extract_date = pr.e
+    LEFT JOIN {view} b ON b.extract_date = pr.p AND b.k = a.k
+    UNION ALL
+    SELECT pr.e, 'vanished'
+    FROM pairs_{dimension} pr
+    JOIN {view} b ON b.extract_date = pr.p
+    WHERE NOT EXISTS (SELECT 1 FROM {view} a WHERE a.extract_date = pr.e AND a.k = b.k)
+  ) x GROUP BY e, change
+) n ON n.e = g.e AND n.change = g.change
+"""
+
+
+EXTRACT_CHANGE_SUMMARY_SQL = f"""
+WITH {_LOADABLE_BY_EXTRACT.format(name='p', table='product_extracts', key='product_id')},
+{_LOADABLE_BY_EXTRACT.format(name='c', table='category_extracts', key='category_id')},
+{_LOADABLE_BY_EXTRACT.format(name='u', table='customer_extracts', key='customer_id')},
+products AS (
+  SELECT p_ok.extract_date, p_ok.product_id AS k, substring(p_ok.product_name, 1, 100) AS a1,
+         p_ok.category_id AS a2, substring(c_ok.category_name, 1, 100) AS a3
+  FROM p_ok JOIN c_ok USING (extract_date, category_id)),
+customers AS (
+  SELECT extract_date, customer_id AS k, substring(company_name, 1, 100) AS a1,
+         substring(city, 1, 100) AS a2, substring(country, 1, 100) AS a3
+  FROM u_ok),
+pairs_products AS (
+  SELECT * FROM (SELECT extract_date AS e, lag(extract_date) OVER (ORDER BY extract_date) AS p
+                 FROM (SELECT DISTINCT extract_date FROM product_extracts) d) x WHERE p IS NOT NULL),
+pairs_customers AS (
+  SELECT * FROM (SELECT extract_date AS e, lag(extract_date) OVER (ORDER BY extract_date) AS p
+                 FROM (SELECT DISTINCT extract_date FROM customer_extracts) d) x WHERE p IS NOT NULL)
+{_change_summary('products', 'products')}
+UNION ALL
+{_change_summary('customers', 'customers')}
+"""
+
+
+def _ingest(table: str, keys: list[str], orphans: str) -> str:
+    key_list = ", ".join(keys)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name, t.extract_date,
+       CAST(t.rows AS BIGINT) AS rows, CAST(d.distinct_rows AS BIGINT) AS distinct_rows,
+       CAST(t.null_keys AS BIGINT) AS null_keys, CAST(coalesce(k.conflicting_keys, 0) AS BIGINT) AS conflicting_keys,
+       CAST(coalesce(o.orphan_rows, 0) AS BIGINT) AS orphan_rows
+FROM (SELECT extract_date, count(*) AS rows, count(*) FILTER (WHERE {any_null}) AS null_keys
+      FROM {table} GROUP BY extract_date) t
+JOIN (SELECT extract_date, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table}) x
+      GROUP BY extract_date) d USING (extract_date)
+LEFT JOIN (SELECT extract_date, count(*) AS conflicting_keys FROM (
+             SELECT extract_date, {key_list} FROM (SELECT DISTINCT * FROM {table} WHERE {not_null}) x
+             GROUP BY extract_date, {key_list} HAVING count(*) > 1) y
+           GROUP BY extract_date) k USING (extract_date)
+LEFT JOIN ({orphans}) o USING (extract_date)
+"""
+
+
+_NO_ORPHANS = "SELECT CAST(NULL AS DATE) AS extract_date, 0 AS orphan_rows WHERE false"
+
+INGEST_REPORT_SQL = " UNION ALL ".join([
+    _ingest("category_extracts", ["category_id"], _NO_ORPHANS),
+    _ingest("product_extracts", ["product_id"], """
+        SELECT extract_date, count(*) AS orphan_rows FROM product_extracts c
+        WHERE category_id IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM category_extracts p WHERE p.extract_date = c.extract_date AND p.category_id = c.category_id)
+        GROUP BY extract_date"""),
+    _ingest("customer_extracts", ["customer_id"], _NO_ORPHANS),
+    _ingest("order_headers", ["order_id"], """
+        SELECT extract_date, count(*) AS orphan_rows FROM order_headers c
+        WHERE customer_id IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM customer_extracts p WHERE p.extract_date = c.extract_date AND p.customer_id = c.customer_id)
+        GROUP BY extract_date"""),
+    _ingest("order_details", ["order_id", "product_id"], """
+        SELECT extract_date, count(*) AS orphan_rows FROM order_details c
+        WHERE NOT EXISTS (
+                SELECT 1 FROM order_headers p WHERE p.extract_date = c.extract_date AND p.order_id = c.order_id)
+           OR (product_id IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM product_extracts p WHERE p.extract_date = c.extract_date AND p.product_id = c.product_id))
+        GROUP BY extract_date"""),
+])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starload.functions.calendar import DEFAULT_END, DEFAULT_START, fill_dim_dates
 from starload.functions.columns import date_key, fits_decimal, key_of_date, round_half_away
 from starload.operators import merge as mg
+from starload.operators.changes import extract_changes
 from starload.operators import scd2
 from starload.operators.integrity import dimension_checks
 from starload.operators.keys import key_versions
@@ -142,43 +143,19 @@ def price_to_decimal(spark: SparkSession, source_dir: str, extract_date=LAST_EXT
 
 
 def extract_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """New, returned, changed, unchanged and vanished keys between consecutive extracts."""
+    """New, returned, changed, unchanged and vanished keys between consecutive extracts.
+
+    Each dimension's source view of every extract is built in one plan and
+    compared key by key with a window (see ``starload.operators.changes``).
+    """
     sources = _sources(spark, source_dir)
-    dates = extracts_through(sources, None)
     parts = []
-    for name, build, spec in (("products", star.dim_products_source, star.PRODUCTS),
-                              ("customers", star.dim_customers_source, star.CUSTOMERS)):
-        keys = list(spec.business_key)
-        frames = {d: build(_snap(sources, d)) for d in dates}
-        for i in range(1, len(dates)):
-            prev, cur = frames[dates[i - 1]], frames[dates[i]]
-            earlier = None
-            for d in dates[: i - 1]:
-                k = frames[d].select(*keys)
-                earlier = k if earlier is None else earlier.unionByName(k)
-            a = cur.select(*keys, *[F.col(c).alias(f"_c_{c}") for c in spec.tracked], F.lit(True).alias("_in_e"))
-            b = prev.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in spec.tracked], F.lit(True).alias("_in_p"))
-            j = a.join(b, keys, "full_outer")
-            if earlier is not None:
-                j = j.join(earlier.distinct().withColumn("_seen", F.lit(True)), keys, "left")
-            else:
-                j = j.withColumn("_seen", F.lit(None).cast("boolean"))
-            same = scd2.tracked_equal(spec, {c: F.col(f"_c_{c}") for c in spec.tracked},
-                                      {c: F.col(f"_p_{c}") for c in spec.tracked})
-            in_e, in_p = F.col("_in_e").isNotNull(), F.col("_in_p").isNotNull()
-            change = (F.when(in_e & in_p & same, "unchanged").when(in_e & in_p, "changed")
-                      .when(in_e & F.col("_seen").isNotNull(), "returned").when(in_e, "new")
-                      .otherwise("vanished"))
-            counts = j.groupBy(change.alias("change")).agg(F.count(F.lit(1)).alias("keys"))
-            labels = spark.createDataFrame(
-                [(c,) for c in ("new", "returned", "changed", "unchanged", "vanished")], "change string")
-            parts.append(labels.join(counts, "change", "left").select(
-                F.lit(name).alias("dimension"), F.lit(dates[i]).alias("extract_date"), "change",
-                F.coalesce(F.col("keys"), F.lit(0)).cast("bigint").alias("keys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, spec, table in (("products", star.PRODUCTS, "product_extracts"),
+                              ("customers", star.CUSTOMERS, "customer_extracts")):
+        rows = star.dim_sources_by_extract(sources, name)
+        changes = extract_changes(rows, sources[table].select("extract_date"), spec)
+        parts.append(changes.select(F.lit(name).alias("dimension"), "extract_date", "change", "keys"))
+    return parts[0].unionByName(parts[1])
 
 
 # -------------------------------------------------------------- dimensions

@@ -29,6 +29,7 @@ from starload.sources.extracts import (
     at_extract,
     key_profile,
     key_text,
+    loadable_rows_by_extract,
 )
 from starload.sources.schemas import BUSINESS_KEYS, FACT_ORDERS_SCHEMA
 from starload.specs import DimensionSpec, ForeignKey
@@ -134,10 +135,13 @@ def dim_products_source(snap: Snapshot) -> DataFrame:
     Products and categories with a null or conflicting key are rejected;
     products without a remaining category drop out (inner join).
     """
-    products = snap.loadable("product_extracts")
-    categories = snap.loadable("category_extracts")
-    joined = products.join(categories.select("category_id", "category_name"), "category_id", "inner")
+    return _products_view(snap.loadable("product_extracts"), snap.loadable("category_extracts"))
+
+
+def _products_view(products: DataFrame, categories: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    joined = products.join(categories.select(*by, "category_id", "category_name"), [*by, "category_id"], "inner")
     return joined.select(
+        *by,
         F.col("product_id").alias("ProductID"),
         cast_text("product_name", TEXT_LENGTH).alias("ProductName"),
         F.col("category_id").alias("ProductCategoryID"),
@@ -153,8 +157,12 @@ def rejected_products(snap: Snapshot) -> DataFrame:
 
 def dim_customers_source(snap: Snapshot) -> DataFrame:
     """Each loadable customer, name, city and country cut to 100 characters."""
-    customers = snap.loadable("customer_extracts")
+    return _customers_view(snap.loadable("customer_extracts"))
+
+
+def _customers_view(customers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return customers.select(
+        *by,
         F.col("customer_id").alias("CustomerID"),
         cast_text("company_name", TEXT_LENGTH).alias("CustomerName"),
         cast_text("city", TEXT_LENGTH).alias("CustomerCity"),
@@ -162,6 +170,21 @@ def dim_customers_source(snap: Snapshot) -> DataFrame:
     )
 
 
+def dim_sources_by_extract(sources: dict[str, DataFrame], which: str) -> DataFrame:
+    """A dimension's source view at every extract in one plan, ``extract_date`` first.
+
+    ``which`` is ``"products"`` or ``"customers"``.  The same rules as the
+    one-extract views, applied per extract (profiles group by extract date).
+    """
+    by = ("extract_date",)
+    if which == "products":
+        return _products_view(loadable_rows_by_extract(sources["product_extracts"], ("product_id",)),
+                              loadable_rows_by_extract(sources["category_extracts"], ("category_id",)), by)
+    if which == "customers":
+        return _customers_view(loadable_rows_by_extract(sources["customer_extracts"], ("customer_id",)), by)
+    raise ValueError(f"which must be 'products' or 'customers', not {which!r}")
+
+
 def rejected_customers(snap: Snapshot) -> DataFrame:
     return snap.rejected("customer_extracts").select(
         F.col("customer_id").alias("CustomerID"))

@@ -116,6 +116,12 @@ def loadable_rows(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return prof.where(F.col(VARIANTS) == 1).select(*df.columns)
 
 
+def loadable_rows_by_extract(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``loadable_rows`` of every extract at once, ``extract_date`` kept."""
+    prof = key_profile(df.where(~any_null(keys)), keys, by=("extract_date",))
+    return prof.where(F.col(VARIANTS) == 1).select(*df.columns)
+
+
 def rejected_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Non-null business keys with two or more distinct rows."""
     prof = key_profile(df.where(~any_null(keys)), keys)
