@@ -140,7 +140,11 @@ def scd2_sync(
     keys = list(spec.business_key)
     closing = [CHANGED, VANISHED] if close_absent else [CHANGED]
 
+    # The join feeds both the closed rows and the new versions; written once,
+    # it is shuffled once.
     j = classify(dim, source, spec, conv, rejected)
+    j.write.mode("overwrite").parquet(f"{scratch}/classified")
+    j = dim.sparkSession.read.parquet(f"{scratch}/classified")
     action = F.col("_action")
 
     closes = action.isin(closing)
