@@ -17,7 +17,7 @@ rejected       any              untouched
 
 Only current rows take part in the join, so history that grows run after
 run passes through without a shuffle.  Closed rows never change unless
-``restamp_history`` reproduces the reference behaviour of overwriting the
+``restamp_history`` reproduces the legacy loader's behaviour of overwriting the
 end date of every version of a touched key.
 
 The three-statement form of the same sync (close changed, insert, close

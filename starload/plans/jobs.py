@@ -23,7 +23,7 @@ from starload.operators.integrity import dimension_checks
 from starload.operators.keys import key_versions
 from starload.plans import star
 from starload.plans.loads import (
-    REFERENCE_MODE,
+    LEGACY_MODE,
     FullReload,
     IncrementalLoad,
     IncrementalOptions,
@@ -494,12 +494,12 @@ def full_reload_then_incremental(spark: SparkSession, source_dir: str) -> DataFr
     return wh.read("DimProducts")
 
 
-def incremental_load_reference_mode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three runs with the reference's choices; status per run and step."""
+def incremental_load_legacy_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three runs with the legacy loader's choices; status per run and step."""
     sources = _sources(spark, source_dir)
     wh = Warehouse.create(spark)
     rows = []
-    for d, results in replay_loads(wh, sources, None, REFERENCE_MODE):
+    for d, results in replay_loads(wh, sources, None, LEGACY_MODE):
         rows += [(d, r.step, r.name, r.status, r.rows) for r in results]
     return spark.createDataFrame(rows, "run_date date, Step int, Object string, Status int, Rows bigint")
 

@@ -9,7 +9,7 @@ published tables and writes over its own staged folders.
 Each step reports ``(Step, Object, Status, Rows, Message)``: status 1 or -1,
 and rows the row count of the step's table afterwards.  With
 ``on_error="stop"`` the first failure ends the run; ``"continue"`` runs the
-remaining steps, as the reference's scripts do.
+remaining steps, as the legacy T-SQL loader's scripts do.
 """
 
 from __future__ import annotations
@@ -279,9 +279,9 @@ class IncrementalOptions:
     """Choices of an incremental run; the defaults are the correct behaviour.
 
     ``restamp_history``, ``versions="all"`` and ``merge_on=["OrderID"]``
-    reproduce the reference's closing updates, fact lookups and merge.
+    reproduce the legacy loader's closing updates, fact lookups and merge.
     ``publish="each"`` publishes every table whose step succeeded (the
-    reference commits step by step); ``"all"`` publishes all or none.
+    legacy loader commits step by step); ``"all"`` publishes all or none.
     """
 
     restamp_history: bool = False
@@ -294,7 +294,7 @@ class IncrementalOptions:
     conv: FlagConvention = INCREMENTAL
 
 
-REFERENCE_MODE = IncrementalOptions(restamp_history=True, versions="all", merge_on=("OrderID",),
+LEGACY_MODE = IncrementalOptions(restamp_history=True, versions="all", merge_on=("OrderID",),
                                     on_error="continue", publish="each")
 
 

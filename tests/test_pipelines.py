@@ -105,9 +105,9 @@ def test_status_report_continue_after_bad_calendar(spark, tables):
     assert sorted(r.Step for r in stop) == [1, 2, 3, 4, 5]
 
 
-def test_reference_mode_fact_merge_fails_after_first_run(spark, tables):
+def test_legacy_mode_fact_merge_fails_after_first_run(spark, tables):
     folder, _ = tables
-    rows = jobs.incremental_load_reference_mode(spark, folder).collect()
+    rows = jobs.incremental_load_legacy_mode(spark, folder).collect()
     by_run = {}
     for r in rows:
         by_run.setdefault(r.run_date, {})[r.Step] = r
