@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
 from starload.llm.staging import free_name, read_table, shuffle_parts, stage, text_of, tokenizer_file
-from starload.llm.words import WordEncoder, slices, split_words
+from starload.llm.words import slices, split_words, word_encoder
 
 BLOCK_CHARS = 16_000_000  # a block is closed after so many characters; one document is never split
 DECODE_TOKENS = 4_000_000  # tokens that are decoded at a time, or one document
@@ -118,7 +118,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
             yield from word_lists()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, remember=1_000_000)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for b, w, p in zip(*(c.to_pylist() for c in batch.columns)):
                 found = _unpacked(w).decode("utf-8", "surrogatepass").split(" ")

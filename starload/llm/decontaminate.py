@@ -49,18 +49,14 @@ def _hash(word: str) -> int:
 _KINDS = {kind: _hash(f"<{kind}>") for kind in ("number", "name", "unit")}
 
 
-class Templates:
-    """Turns texts into arrays of template words; remembers the words it has seen."""
+class _Codes(dict):
+    """Numbers words; ``facts`` has each one's value, its template at a sentence's start and elsewhere, and two flags."""
 
     def __init__(self) -> None:
-        self._clear()
-
-    def _clear(self) -> None:
-        self._codes: dict[str, int] = {}
-        self._facts: list[tuple[int, int, int, bool]] = []
+        super().__init__()
+        self.facts = np.zeros((1024, 4), np.uint64)
 
-    def _code(self, word: str) -> int:
-        """Number of a word's entry: value, template at a sentence's start and elsewhere, and whether it ends one."""
+    def __missing__(self, word: str) -> int:
         core = _EDGES.sub("", word)
         value = _hash(core.lower()) if core else 0
         start = inside = value
@@ -70,25 +66,35 @@ class Templates:
             start = inside = _KINDS["unit"]
         elif len(core) > 1 and core[0].isupper() and core[1:].islower():
             inside = _KINDS["name"]
-        self._codes[word] = number = len(self._facts)
-        self._facts.append((value, start, inside, word[-1] in ".!?:"))
+        number = len(self)
+        if number == len(self.facts):
+            self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)])
+        self.facts[number] = value, start, inside, (word[-1] in ".!?:") + 2 * bool(_GLUED.search(word))
+        self[word] = number
         return number
 
+
+class Templates:
+    """Turns texts into arrays of template words; remembers the words it has seen."""
+
+    def __init__(self) -> None:
+        self._known = _Codes()
+
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Template words of a text and, in the same places, the hashes of the words themselves."""
         templates, values, ended = [], [], True
         for part in slices(text):
-            if len(self._facts) > REMEMBER:
-                self._clear()
-            known = self._codes
-            words = _GLUED.sub(" ", part).split()
-            codes = [known[w] if w in known else self._code(w) for w in words]
-            if not codes:
+            if len(self._known) > REMEMBER:
+                self._known = _Codes()
+            words = part.split()
+            codes = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+            if (self._known.facts[codes, 3] > 1).any():  # a number with its unit: two words
+                words = _GLUED.sub(" ", part).split()
+                codes = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+            if not len(codes):
                 continue
-            used, places = np.unique(codes, return_inverse=True)
-            facts = [self._facts[i] for i in used.tolist()]
-            value, start, inside = (np.array([f[i] for f in facts], np.uint64)[places] for i in range(3))
-            ends = np.array([f[3] for f in facts])[places]
+            value, start, inside, flags = self._known.facts[codes].T
+            ends = flags % 2 > 0
             first = np.concatenate([[ended], ends[:-1]])
             ended = bool(ends[-1])
             kept = value > 0
@@ -102,7 +108,7 @@ def _windows(words: np.ndarray, size: int) -> np.ndarray:
     n = len(words) - size + 1
     total = np.zeros(max(0, n), np.uint64)
     for i in range(size if n > 0 else 0):
-        total += (words[i : i + n] ^ (words[i : i + n] >> np.uint64(31))) * _MULTIPLIERS[i]
+        total += words[i : i + n] * _MULTIPLIERS[i]
     return total
 
 
@@ -113,6 +119,7 @@ class Benchmark:
         reader = Templates()
         self.items = [(item, *reader.read(text)) for item, text in items]
         self.tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        self._seen: dict[int, np.ndarray] = {}
         sizes = [min(WINDOW, len(t)) for _, t, _ in self.items]
         self.counts = [len(t) - size + 1 for (_, t, _), size in zip(self.items, sizes)]
         for size in sorted(set(sizes) - {0}):
@@ -126,17 +133,19 @@ class Benchmark:
             flat, item, place = np.concatenate([flat, *inner]), np.concatenate([item, own]), np.concatenate([place, np.zeros(len(own), int)])
             order = np.argsort(flat, kind="stable")
             self.tables[size] = flat[order], item[order], place[order]
+            self._seen[size] = np.zeros(1 << 22, bool)  # a quick look by the hash's upper bits
+            self._seen[size][flat >> np.uint64(42)] = True
 
     def matches(self, templates: np.ndarray, values: np.ndarray) -> list[tuple[int, float]]:
         """Items contained in a text, each with the share of its windows that was found."""
         found = []
         for size, (hashes, items, places) in self.tables.items():
             own = _windows(templates, size)
-            low = np.searchsorted(hashes, own)
-            at = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == own)
+            at = np.flatnonzero(self._seen[size][own >> np.uint64(42)])
+            low, high = np.searchsorted(hashes, own[at]), np.searchsorted(hashes, own[at], "right")
+            at, low, high = at[high > low], low[high > low], high[high > low]
             if not len(at):
                 continue
-            low, high = low[at], np.searchsorted(hashes, own[at], "right")
             runs = high - low
             entry = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(low, runs)
             where = np.repeat(at, runs)

@@ -26,31 +26,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.llm.staging import read_table, shuffle_parts, stage, text_of, tokenizer_file
-from starload.llm.words import WordEncoder
+from starload.llm.words import word_encoder
 from starload.runtime import new_folder
 
 MAGIC = b"DACTOKS1"
-CHUNK_BITS = (10, 6, 16)  # widths of the levels; together they hold any 32-bit id
+CHUNK_BITS = (10, 6, 16)  # widths of the levels, even numbers up to 16; together they hold any 32-bit id
 RANK_BLOCK = 512  # bits of a bitmap between two entries of its rank directory
 FILE_TOKENS = 4_000_000  # a file is closed once it holds so many; one document is never split
 
 
 def _pack(values: np.ndarray, bits: int) -> bytes:
-    """Numbers of ``bits`` bits each, without gaps."""
-    out = []
-    for i in range(0, len(values), 1 << 19):  # a multiple of 8, so parts end on whole bytes
-        part = values[i : i + (1 << 19), None] >> np.arange(bits, dtype=np.uint32)
-        out.append(np.packbits((part & 1).astype(np.uint8), bitorder="little").tobytes())
-    return b"".join(out)
+    """Numbers of ``bits`` bits each, without gaps: every four of them fill ``bits / 2`` bytes."""
+    fours = np.zeros(-(-len(values) // 4) * 4, np.uint64)
+    fours[: len(values)] = values
+    fours = fours.reshape(-1, 4)
+    joined = fours[:, 0].copy()
+    for i in range(1, 4):
+        joined |= fours[:, i] << np.uint64(i * bits)
+    return joined.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : bits // 2].tobytes()
 
 
 def _unpack(data: np.ndarray, bits: int, start: int, end: int) -> np.ndarray:
     """Numbers ``start`` to ``end`` of a packed section."""
-    low, high = start * bits, end * bits
-    flat = np.unpackbits(data[low // 8 : (high + 7) // 8], bitorder="little")[low % 8 :][: high - low]
-    grid = np.zeros((end - start, 32), np.uint8)
-    grid[:, :bits] = flat.reshape(-1, bits)
-    return np.packbits(grid, axis=1, bitorder="little").view("<u4").ravel()
+    first, last = start // 4, -(-end // 4)
+    wide = np.zeros((last - first, 8), np.uint8)
+    wide[:, : bits // 2] = data[first * bits // 2 : last * bits // 2].reshape(-1, bits // 2)
+    joined = wide.view("<u8")
+    out = (joined >> np.arange(0, 4 * bits, bits, dtype=np.uint64)) & np.uint64((1 << bits) - 1)
+    return out.astype(np.uint32).ravel()[start - 4 * first : end - 4 * first]
 
 
 def encode_file(ids: np.ndarray, keys: list[int | None], starts: np.ndarray) -> bytes:
@@ -144,7 +147,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         end = b"" if end_id is None else struct.pack("<I", end_id)
         keys: list[int | None] = []
         codes: list[bytes] = []

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 
@@ -37,7 +38,7 @@ def split_words(text: str) -> list[str]:
 class WordEncoder:
     """Encodes words with a tokenizers file; remembers up to ``remember`` words."""
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -128,3 +129,9 @@ class WordEncoder:
             self.learn(set().union(*group))
             for words in group:
                 yield b"".join(map(self.known.__getitem__, words))
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder for a tokenizer; a Python worker keeps its words from task to task."""
+    return WordEncoder(path, remember=1_200_000)
