@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.scd2 import filter_current, tracked_equal
+from starload.runtime import written
 from starload.specs import DimensionSpec, FlagConvention, ForeignKey
 
 
@@ -23,7 +24,7 @@ def validate_foreign_keys(child: DataFrame, parents: dict[str, DataFrame], fks:
     for i, fk in enumerate(fks):
         keys = (parents[fk.parent_table].select(F.col(fk.parent_column).alias(fk.child_column))
                 .where(F.col(fk.child_column).isNotNull()).distinct().withColumn(f"_p{i}", F.lit(True)))
-        df = df.join(keys, fk.child_column, "left")
+        df = df.join(written(keys, "parent-keys"), fk.child_column, "left")
     aggs = []
     for i, fk in enumerate(fks):
         col = F.col(fk.child_column)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.runtime import new_folder
+from starload.runtime import new_folder, written
 from starload.specs import DimensionSpec
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
@@ -70,7 +70,8 @@ def key_versions(dim: DataFrame, spec: DimensionSpec, versions: str = "latest")
     if versions == "all":
         return dim.select(*cols)
     if versions == "latest":
-        return dim.groupBy(*spec.business_key).agg(F.max(spec.surrogate_key).alias(spec.surrogate_key))
+        newest = dim.groupBy(*spec.business_key).agg(F.max(spec.surrogate_key).alias(spec.surrogate_key))
+        return written(newest, "newest-keys")
     raise ValueError(f"versions must be 'latest' or 'all', not {versions!r}")
 
 
@@ -96,9 +97,19 @@ def lookup_surrogate_key(
     return out.drop(*[f"_bk{i}" for i in range(len(spec.business_key))])
 
 
-def join_date_key(df: DataFrame, dates: DataFrame, key_col: str) -> DataFrame:
-    """Keep rows whose date key has a calendar row (a semi join; keys never multiply)."""
-    return df.join(dates.select(F.col("DateKey").alias(key_col)), key_col, "left_semi")
+def lookup_key_at(df: DataFrame, dim: DataFrame, spec: DimensionSpec, on: str, date_key: str) -> DataFrame:
+    """Inner join that adds the surrogate key of the version valid on ``date_key``.
+
+    That is the version with the latest ``StartDate`` on or before the date.  A date before
+    the first version takes the first one.  A key's versions, one per extract at most, are
+    joined as one row, so lines never multiply.
+    """
+    version = F.struct("StartDate", spec.surrogate_key)
+    histories = dim.groupBy(F.col(spec.business_key[0]).alias("_bk")).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    joined = df.join(written(histories, "key-histories"), F.col(on) == F.col("_bk"))
+    valid = F.try_element_at(F.filter("_versions", lambda v: v["StartDate"] <= F.col(date_key)), F.lit(-1))
+    key = F.coalesce(valid[spec.surrogate_key], F.col("_versions")[0][spec.surrogate_key])
+    return joined.withColumn(spec.surrogate_key, key).drop("_bk", "_versions")
 
 
 def positions(df: DataFrame, order_by: list[str], col: str = "position", scratch: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from starload.operators import scd2
 from starload.operators.integrity import dimension_checks
 from starload.operators.keys import key_versions
 from starload.plans import star
+from starload.runtime import new_folder
 from starload.plans.loads import (
     LEGACY_MODE,
     FullReload,
@@ -29,9 +30,9 @@ from starload.plans.loads import (
     IncrementalOptions,
     StepFailed,
     _Run,
+    first_load,
+    require_success,
     extracts_through,
-    load_if_empty,
-    fill_dimension,
     previous_extract,
     rebuild_calendar,
     replay_dimension,
@@ -48,6 +49,19 @@ LAST_EXTRACT = "2000-07-01"
 MIDDLE_EXTRACT = "1999-07-01"
 FIRST_EXTRACT = "1998-07-01"
 
+MONTHLY_SALES = """
+SELECT d.MonthKey, d.MonthName, p.ProductCategoryName, c.CustomerCountry,
+       count(DISTINCT f.OrderID) AS orders,
+       count(*) AS order_lines,
+       sum(CAST(f.ActualOrderQuantity AS bigint)) AS quantity,
+       CAST(sum(f.ActualOrderUnitPrice * f.ActualOrderQuantity) AS decimal(31, 2)) AS sales
+FROM sales_FactOrders f
+JOIN sales_DimDates d ON d.DateKey = f.OrderDateKey
+JOIN sales_DimProducts p ON p.ProductKey = f.ProductKey
+JOIN sales_DimCustomers c ON c.CustomerKey = f.CustomerKey
+GROUP BY ALL
+"""
+
 
 def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return ex.read_sources(spark, source_dir)
@@ -320,11 +334,17 @@ def _dims_through(spark, sources, extract_date):
 
 
 def extract_fact_orders(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT,
-                        versions: str = "latest") -> DataFrame:
-    """Order lines of the extract keyed against the dimension histories through it."""
+                        versions: str = "latest", quarantine_dir: str | None = None) -> DataFrame:
+    """Order lines of the extract keyed against the dimension histories through it.
+
+    Conflicting lines, lines of conflicting headers and oversize prices go to
+    ``quarantine_dir`` with their reason, by default a new folder below the shared one.
+    """
     sources = _sources(spark, source_dir)
+    snap = _snap(sources, extract_date)
     prods, custs, dates = _dims_through(spark, sources, extract_date)
-    return star.fact_orders_source(_snap(sources, extract_date), prods, custs, dates, versions)
+    star.quarantined_lines(snap).write.mode("overwrite").parquet(quarantine_dir or new_folder(spark, "quarantined-lines"))
+    return star.fact_orders_source(snap, prods, custs, dates, versions)
 
 
 def extract_fact_orders_all_versions(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
@@ -332,6 +352,11 @@ def extract_fact_orders_all_versions(spark: SparkSession, source_dir: str, extra
     return extract_fact_orders(spark, source_dir, extract_date, versions="all")
 
 
+def extract_fact_orders_at_order_date(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
+    """The fact source keyed to the customer and product versions valid on each order's date."""
+    return extract_fact_orders(spark, source_dir, extract_date, versions="order_date")
+
+
 def dropped_fact_lines_report(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
     """Distinct order lines of the extract per reason the fact build leaves them out."""
     sources = _sources(spark, source_dir)
@@ -367,6 +392,12 @@ def _full_reload(spark, source_dir, extract_date=LAST_EXTRACT, conv: FlagConvent
     return wh, load, status
 
 
+def _first_load(spark, source_dir, which, extract_date):
+    wh = Warehouse.create(spark, FLUSH_FILL.flag_type)
+    first_load(wh, _sources(spark, source_dir), which, extract_date)
+    return wh
+
+
 def full_reload(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
     """Flush and fill the star from one extract; the seven-step status report."""
     _, load, _ = _full_reload(spark, source_dir, extract_date)
@@ -375,31 +406,30 @@ def full_reload(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT)
 
 def full_reload_dim_products(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
     """DimProducts after a first load from one extract."""
-    wh, _, _ = _full_reload(spark, source_dir, extract_date)
-    return wh.read("DimProducts")
+    return _first_load(spark, source_dir, "DimProducts", extract_date).read("DimProducts")
 
 
 def full_reload_dim_customers(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
     """DimCustomers after a first load from one extract."""
-    wh, _, _ = _full_reload(spark, source_dir, extract_date)
-    return wh.read("DimCustomers")
+    return _first_load(spark, source_dir, "DimCustomers", extract_date).read("DimCustomers")
 
 
 def full_reload_fact_orders(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
     """FactOrders after a first load from one extract."""
-    wh, _, _ = _full_reload(spark, source_dir, extract_date)
+    wh, load, _ = _full_reload(spark, source_dir, extract_date)
+    require_success(load.results)
     return wh.read("FactOrders")
 
 
 def scan_warehouse_table(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
     """DimProducts read back after a full reload, with its eight declared columns."""
-    wh, _, _ = _full_reload(spark, source_dir, extract_date)
-    return wh.read("DimProducts")
+    return _first_load(spark, source_dir, "DimProducts", extract_date).read("DimProducts")
 
 
 def truncate_warehouse(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
     """Empty the four tables of a loaded warehouse; their row counts afterwards."""
-    wh, _, _ = _full_reload(spark, source_dir, extract_date)
+    wh, load, _ = _full_reload(spark, source_dir, extract_date)
+    require_success(load.results)
     truncate_tables(wh)
     rows = [(t, wh.read(t).count()) for t in wh.schemas]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
@@ -411,13 +441,8 @@ def load_if_empty_products(spark: SparkSession, source_dir: str, loaded_from=FIR
     """Fill DimProducts only when empty: a filled table stays as it was."""
     sources = _sources(spark, source_dir)
     wh = Warehouse.create(spark, FLUSH_FILL.flag_type)
-    FullReload(wh, sources, loaded_from).execute()
-    run = _Run(wh, "refill")
-    snap = _snap(sources, refill_from)
-    load_if_empty(run, "DimProducts", lambda: fill_dimension(
-        spark, star.dim_products_source(snap), star.PRODUCTS, FLUSH_FILL, key_of_date(snap.extract_date),
-        run.scratch("DimProducts")))
-    run.publish()
+    for extract_date in (loaded_from, refill_from):
+        first_load(wh, sources, "DimProducts", extract_date)
     return wh.read("DimProducts")
 
 
@@ -431,6 +456,21 @@ def load_status_report(spark: SparkSession, source_dir: str, extract_date=LAST_E
 
 # --------------------------------------------------------- incremental load
 
+def _complete(load: FullReload | IncrementalLoad) -> None:
+    """Run a load whose tables are read afterwards, so a failed step must raise."""
+    load.execute()
+    require_success(load.results)
+
+
+def monthly_sales_report(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
+    """Sales per calendar month, product category and customer country, in SQL over the loaded tables.
+
+    The tables become session views named ``sales_DimProducts`` and so on.
+    """
+    _warehouse_after(spark, _sources(spark, source_dir), extract_date).create_views("sales_")
+    return spark.sql(MONTHLY_SALES)
+
+
 def _warehouse_after(spark, sources, through, options=IncrementalOptions()):
     wh = Warehouse.create(spark)
     if through is not None:
@@ -449,7 +489,7 @@ def incremental_load_from_empty(spark: SparkSession, source_dir: str, extract_da
     """FactOrders after an incremental run on an empty warehouse."""
     sources = _sources(spark, source_dir)
     wh = Warehouse.create(spark)
-    IncrementalLoad(wh, sources, extract_date).execute()
+    _complete(IncrementalLoad(wh, sources, extract_date))
     return wh.read("FactOrders")
 
 
@@ -459,7 +499,7 @@ def incremental_load_restart(spark: SparkSession, source_dir: str, extract_date=
     wh = _warehouse_after(spark, sources, previous_extract(sources, extract_date))
     IncrementalLoad(wh, sources, extract_date).execute(stop_before=4)
     resumed = Warehouse(spark, wh.root)
-    IncrementalLoad(resumed, sources, extract_date).execute()
+    _complete(IncrementalLoad(resumed, sources, extract_date))
     return resumed.read("DimProducts")
 
 
@@ -468,7 +508,7 @@ def incremental_load_rerun_noop(spark: SparkSession, source_dir: str, extract_da
     sources = _sources(spark, source_dir)
     wh = _warehouse_after(spark, sources, extract_date)
     before = {t: wh.read(t) for t in wh.schemas}
-    IncrementalLoad(wh, sources, extract_date).execute()
+    _complete(IncrementalLoad(wh, sources, extract_date))
     rows = []
     for t in wh.schemas:
         after = wh.read(t)
@@ -488,9 +528,9 @@ def full_reload_then_incremental(spark: SparkSession, source_dir: str) -> DataFr
     sources = _sources(spark, source_dir)
     wh = Warehouse.create(spark)
     dates = extracts_through(sources, None)
-    FullReload(wh, sources, dates[0], INCREMENTAL).execute()
+    _complete(FullReload(wh, sources, dates[0], INCREMENTAL))
     for d in dates[1:]:
-        IncrementalLoad(wh, sources, d).execute()
+        _complete(IncrementalLoad(wh, sources, d))
     return wh.read("DimProducts")
 
 
@@ -535,7 +575,7 @@ def sync_fact_orders(spark: SparkSession, source_dir: str, extract_date=LAST_EXT
     sources = _sources(spark, source_dir)
     wh = _warehouse_after(spark, sources, previous_extract(sources, extract_date))
     load = IncrementalLoad(wh, sources, extract_date)
-    load.execute()
+    _complete(load)
     return load.actions.select("OrderID", "ProductKey", "CustomerKey", "OrderDateKey",
                                "ActualOrderUnitPrice", "ActualOrderQuantity", "action")
 

@@ -42,8 +42,8 @@ from starload.plans.star import (
     rejected_customers,
     rejected_products,
 )
-from starload.sources.extracts import as_date, extract_dates, read_sources
-from starload.sources.schemas import SOURCE_TABLES, STATUS_SCHEMA
+from starload.sources.extracts import any_null, as_date, extract_dates, key_text, read_sources
+from starload.sources.schemas import BUSINESS_KEYS, SOURCE_TABLES, STATUS_SCHEMA
 from starload.sources.warehouse import Warehouse
 from starload.specs import FLUSH_FILL, INCREMENTAL, DimensionSpec, FlagConvention
 
@@ -58,6 +58,10 @@ class StepFailed(RuntimeError):
         self.rows = rows
 
 
+class LoadFailed(RuntimeError):
+    """A load did not complete, so its tables are not what was asked for."""
+
+
 @dataclass
 class StepResult:
     step: int
@@ -68,8 +72,7 @@ class StepResult:
 
 
 def _message(err: BaseException) -> str:
-    text = str(err).strip().splitlines()[0] if str(err).strip() else ""
-    return f"{type(err).__name__}: {text}"[:500]
+    return f"{type(err).__name__}: {str(err).strip()}"
 
 
 def run_steps(steps: list[tuple[str, StepFn, Callable[[], int] | None]], on_error: str = "stop",
@@ -104,8 +107,32 @@ def status_frame(spark: SparkSession, results: list[StepResult]) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
-def count_path(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
+def require_success(results: list[StepResult]) -> None:
+    """Raise ``LoadFailed`` with every failed step's message, if there is one."""
+    failed = [f"{r.name}: {r.message}" for r in results if r.status != 1]
+    if failed:
+        raise LoadFailed("; ".join(failed))
+
+
+def rejected_source_rows(snap: Snapshot) -> DataFrame:
+    """Every source row with a null or conflicting key, whole, as JSON, with table, key and reason."""
+    parts = []
+    for table in snap.sources:
+        rows, keys = snap.table(table), BUSINESS_KEYS[table]
+        nulls = rows.where(any_null(keys)).withColumn("_reason", F.lit("null_key"))
+        conflicting = rows.join(snap.rejected(table), list(keys), "left_semi").withColumn("_reason", F.lit("conflicting_key"))
+        key = F.when(F.col("_reason") == "conflicting_key", key_text(keys))
+        parts.append(nulls.unionByName(conflicting).select(
+            F.lit(table).alias("table_name"), key.alias("business_key"), F.col("_reason").alias("reason"),
+            F.to_json(F.struct(*rows.columns)).alias("row_json")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_quarantine(wh: Warehouse, run_id: str, snap: Snapshot) -> None:
+    """Store what a run sets aside: a report by key, the fact lines and the rejected source rows as JSON."""
+    wh.write_side_table(run_id, "Quarantine", source_quarantine(snap))
+    wh.write_side_table(run_id, "QuarantinedLines", quarantined_lines(snap))
+    wh.write_side_table(run_id, "QuarantinedRows", rejected_source_rows(snap))
 
 
 def source_quarantine(snap: Snapshot) -> DataFrame:
@@ -179,6 +206,22 @@ def fill_dimension(spark: SparkSession, source: DataFrame, spec: DimensionSpec,
 
 # ---------------------------------------------------------------- full reload
 
+def first_load(wh: Warehouse, sources: dict[str, DataFrame], which: str, extract_date,
+               conv: FlagConvention = FLUSH_FILL) -> bool:
+    """Fill ``DimProducts`` or ``DimCustomers`` from one extract if it is empty, and publish it alone.
+
+    Reads only that dimension's sources.  Returns whether the table was filled.
+    """
+    d = as_date(extract_date)
+    run = _Run(wh, f"{which}-{d.isoformat()}")
+    snap = Snapshot(sources, d, run.scratch("sources"))
+    spec, source = (PRODUCTS, dim_products_source) if which == "DimProducts" else (CUSTOMERS, dim_customers_source)
+    build = lambda: fill_dimension(wh.spark, source(snap), spec, conv, key_of_date(d), run.scratch(which))
+    _, wrote = load_if_empty(run, which, build)
+    run.publish()
+    return wrote
+
+
 class FullReload:
     """Flush and fill the whole star from one extract.
 
@@ -242,17 +285,13 @@ class FullReload:
         tables = [None, None, "DimProducts", "DimCustomers", "DimDates", "FactOrders"]
         steps = [(n, f, (lambda t=t: self.run.count(t)) if t else None) for n, f, t in zip(self.STEPS, fns, tables)]
         self.results = run_steps(steps, self.on_error)
-        try:
-            self.wh.write_side_table(self.run.run_id, "Quarantine", source_quarantine(self.snap))
-        except Exception:  # the quarantine copy never blocks the load itself
-            pass
+        write_quarantine(self.wh, self.run.run_id, self.snap)
         return self.results
 
     def check_and_publish(self) -> list[StepResult]:
-        if self.results and self.results[-1].status != 1 and self.on_error == "stop":
-            return self.results
-        self.results += run_steps([(self.STEPS[6], self._check_keys, None)], self.on_error, first_step=7)
-        if all(r.status == 1 for r in self.results):
+        if not (self.results and self.results[-1].status != 1 and self.on_error == "stop"):
+            self.results += run_steps([(self.STEPS[6], self._check_keys, None)], self.on_error, first_step=7)
+        if len(self.results) == len(self.STEPS) and all(r.status == 1 for r in self.results):
             self.run.publish()
             self.published = True
         self.wh.write_side_table(self.run.run_id, "StatusReport", status_frame(self.wh.spark, self.results))
@@ -411,6 +450,8 @@ class IncrementalLoad:
             steps = steps[: stop_before - 1]
         self.results = run_steps(steps, self.opts.on_error)
         if stop_before is None:
+            self.wh.write_side_table(self.run.run_id, "StatusReport", status_frame(self.wh.spark, self.results))
+            write_quarantine(self.wh, self.run.run_id, self.snap)
             ok = {r.name for r in self.results if r.status == 1}
             tables = {"pETLSyncDimProducts": "DimProducts", "pETLSyncDimCustomers": "DimCustomers",
                       "pETLFillDimDates": "DimDates", "pETLSyncFactOrders": "FactOrders"}
@@ -420,11 +461,6 @@ class IncrementalLoad:
                 self.published_tables = list(self.run.staged)
             if self.published_tables:
                 self.run.publish(self.published_tables)
-            try:
-                self.wh.write_side_table(self.run.run_id, "Quarantine", source_quarantine(self.snap))
-            except Exception:  # the quarantine copy never blocks the load itself
-                pass
-            self.wh.write_side_table(self.run.run_id, "StatusReport", status_frame(self.wh.spark, self.results))
         return status_frame(self.wh.spark, self.results)
 
 

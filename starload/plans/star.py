@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.columns import cast_text, date_key, fits_decimal, round_half_away
-from starload.operators.keys import key_versions, lookup_surrogate_key
+from starload.operators.keys import key_versions, lookup_key_at, lookup_surrogate_key
 from starload.sources.extracts import (
     ROWS,
     VARIANTS,
@@ -203,6 +203,8 @@ def keyed_headers(snap: Snapshot, dim_customers: DataFrame, dim_dates: DataFrame
     headers = snap.loadable("order_headers")
     dated = headers.select("order_id", "customer_id", date_key("order_date").alias("OrderDateKey"))
     in_calendar = dated.join(dim_dates.select(F.col("DateKey").alias("OrderDateKey")), "OrderDateKey", "left_semi")
+    if versions == "order_date":
+        return lookup_key_at(in_calendar, dim_customers, CUSTOMERS, "customer_id", "OrderDateKey")
     return lookup_surrogate_key(in_calendar, dim_customers, CUSTOMERS, ["customer_id"], versions)
 
 
@@ -223,11 +225,15 @@ def fact_orders_source(
 
     ``versions="latest"`` uses each business key's highest surrogate key and
     gives one row per (OrderID, ProductKey); ``"all"`` joins every version,
-    repeating a line once per customer version times product version.
+    repeating a line once per customer version times product version;
+    ``"order_date"`` uses the versions valid on the order's date.
     """
     headers = keyed_headers(snap, dim_customers, dim_dates, versions)
     lines = loadable_lines(snap).join(headers, "order_id", "inner")
-    keyed = lookup_surrogate_key(lines, dim_products, PRODUCTS, ["product_id"], versions)
+    if versions == "order_date":
+        keyed = lookup_key_at(lines, dim_products, PRODUCTS, "product_id", "OrderDateKey")
+    else:
+        keyed = lookup_surrogate_key(lines, dim_products, PRODUCTS, ["product_id"], versions)
     return keyed.select(
         F.col("order_id").alias("OrderID"),
         F.col("CustomerKey"),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingSharedDirError(RuntimeError):
@@ -29,12 +30,22 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point reliable checkpoints at the shared folder if not done yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
-
-
 def new_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder name below the shared folder (not created yet)."""
     return f"{shared_dir(spark)}/starload/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back.
+
+    Spark splits a hot key of a join only when both sides come straight from a shuffle.
+    The side of an aggregate or ``distinct`` on the join key does, once it is written.
+    """
+    path = new_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_missing_path(err: AnalysisException) -> bool:
+    """Whether a read failed because its folder does not exist, and for no other reason."""
+    return err.getCondition() == "PATH_NOT_FOUND"

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload.runtime import written
 from starload.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
 
 COPIES = "_copies"
@@ -177,19 +178,6 @@ def rejected_keys_by_extract(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return prof.where(F.col(VARIANTS) > 1).select("extract_date", *keys)
 
 
-def quarantine_as_json(df: DataFrame, table: str) -> DataFrame:
-    """Rejected rows in one shape for every table, each row kept as JSON text."""
-    keys = BUSINESS_KEYS[table]
-    rows = quarantined_rows(df, table)
-    return rows.select(
-        F.lit(table).alias("table_name"),
-        "extract_date",
-        F.when(any_null(keys), F.lit(None).cast("string")).otherwise(key_text(keys)).alias("business_key"),
-        "reason",
-        F.to_json(F.struct(*df.columns)).alias("row_json"),
-    )
-
-
 def count_rows(sources: dict[str, DataFrame]) -> DataFrame:
     """Rows per source table and extract, copies and rows with nulls included."""
     parts = [
@@ -202,10 +190,10 @@ def count_rows(sources: dict[str, DataFrame]) -> DataFrame:
 
 def _orphans(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Rows per extract whose non-null reference finds no parent in that extract."""
-    cats = sources["category_extracts"].select("extract_date", "category_id").distinct()
-    custs = sources["customer_extracts"].select("extract_date", "customer_id").distinct()
-    hdrs = sources["order_headers"].select("extract_date", "order_id").distinct()
-    prods = sources["product_extracts"].select("extract_date", "product_id").distinct()
+    cats = sources["category_extracts"].select("extract_date", "category_id")
+    custs = sources["customer_extracts"].select("extract_date", "customer_id")
+    hdrs = written(sources["order_headers"].select("extract_date", "order_id").distinct(), "order-ids")
+    prods = written(sources["product_extracts"].select("extract_date", "product_id").distinct(), "product-ids")
 
     def count_missing(child: DataFrame, parent: DataFrame, col: str) -> DataFrame:
         return (child.where(F.col(col).isNotNull()).join(parent, ["extract_date", col], "left_anti")

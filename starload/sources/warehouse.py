@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
-from starload.runtime import new_folder
+from starload.runtime import is_missing_path, new_folder
 from starload.sources.extracts import SchemaMismatchError, check_schema
 from starload.sources.schemas import WAREHOUSE_TABLES, warehouse_schemas
 
@@ -55,7 +55,9 @@ class Warehouse:
     def _load_manifest(self) -> None:
         try:
             m = self.spark.read.parquet(f"{self.root}/_manifest")
-        except AnalysisException:
+        except AnalysisException as err:
+            if not is_missing_path(err):  # an unreadable manifest is no new warehouse
+                raise
             self._published, self._seq = {}, 0
             return
         latest = m.agg(F.max("seq")).first()[0]
@@ -109,16 +111,14 @@ class Warehouse:
 
     def read_path(self, path: str, table: str) -> DataFrame:
         schema = self.schemas[table]
-        try:
-            check_schema(self.spark.read.parquet(path).schema, schema, table)
-        except AnalysisException:
-            return self.empty(table)
+        check_schema(self.spark.read.parquet(path).schema, schema, table)
         return self.spark.read.schema(schema).parquet(path)
 
     def read(self, table: str) -> DataFrame:
         """``scan_warehouse``: the published table with its declared schema.
 
-        A table never published reads as empty with the full schema.  A
+        Only a table never published reads as empty, with the full schema; a
+        published one whose folder cannot be read raises.  A
         stored table whose columns differ from the declared ones (for example
         an ``IsCurrent`` flag of the other convention) raises.
         """
@@ -139,8 +139,17 @@ class Warehouse:
     def read_side_table(self, run_id: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/runs/{run_id}/{name}")
 
-    def row_counts(self) -> dict[str, int]:
-        return {t: self.read(t).count() for t in WAREHOUSE_TABLES}
+    def create_views(self, prefix: str = "") -> None:
+        """Make the published tables readable in SQL by name, as session views."""
+        for table in WAREHOUSE_TABLES:
+            self.read(table).createOrReplaceTempView(f"{prefix}{table}")
+
+    def has_published(self, label: str) -> bool:
+        """Whether a run with this label has been published."""
+        if not self.sequence:
+            return False
+        manifest = self.spark.read.parquet(f"{self.root}/_manifest")
+        return not manifest.where(F.col("run_id").endswith(f"-{label}")).isEmpty()
 
 
 def write_counted(df: DataFrame, path: str) -> int:

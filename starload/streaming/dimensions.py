@@ -5,8 +5,10 @@ syncs the rows it carries, one extract date at a time in ascending order.
 A micro-batch is not a full snapshot, so keys absent from it are not
 closed (the vanished-key step of a batch sync is switched off); new,
 changed and returning keys are versioned as in the batch sync.  Each
-batch publishes the next dimension version, and re-running a batch after
-a restart syncs the same rows again, which changes nothing.
+batch publishes the next dimension version per extract, under the batch's number;
+a batch that runs again after a restart skips the extracts already published.
+An extract older than one that an earlier batch has applied would rewrite history, so
+it raises ``LateExtractError`` and changes nothing.
 """
 
 from __future__ import annotations
@@ -22,19 +24,29 @@ from starload.sources.schemas import SOURCE_SCHEMAS
 from starload.sources.warehouse import Warehouse
 
 
+class LateExtractError(ValueError):
+    """An extract landed after a later one had been applied."""
+
+
 class DimensionStream:
     """Sync DimProducts and DimCustomers from landing extract files, per micro-batch."""
 
     def __init__(self, wh: Warehouse, categories: DataFrame, options: IncrementalOptions = IncrementalOptions()):
         self.wh, self.categories, self.options = wh, categories, options
 
-    def _sync(self, table: str, which: str, batch: DataFrame) -> None:
+    def _sync(self, table: str, which: str, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             for d in extract_dates(batch):
+                label = f"stream-{which}-{batch_id}-{d.isoformat()}"
+                if self.wh.has_published(label):
+                    continue
+                applied = self.wh.read(which).agg(F.max("StartDate")).first()[0]
+                if applied is not None and key_of_date(d) < applied:
+                    raise LateExtractError(f"{table} of {d}: {which} already holds versions from {applied}")
                 sources = {table: batch.where(F.col("extract_date") == F.lit(d)),
                            "category_extracts": self.categories}
-                run = _Run(self.wh, f"stream-{which}-{d.isoformat()}")
+                run = _Run(self.wh, label)
                 sync_dimension(run, star.Snapshot(sources, d), which, self.options, key_of_date(d),
                                close_absent=False)
                 run.publish([which])
@@ -47,7 +59,7 @@ class DimensionStream:
                                      ("customer_extracts", "DimCustomers", customers_dir)):
             stream = self.wh.spark.readStream.schema(SOURCE_SCHEMAS[table]).parquet(folder)
             query = (stream.writeStream
-                     .foreachBatch(lambda df, _id, t=table, w=which: self._sync(t, w, df))
+                     .foreachBatch(lambda df, batch_id, t=table, w=which: self._sync(t, w, df, batch_id))
                      .option("checkpointLocation", f"{checkpoint}/{which}")
                      .trigger(availableNow=True).start())
             query.awaitTermination()

@@ -22,11 +22,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, LongType
 
 from starload.plans import star
+from starload.runtime import is_missing_path
 from starload.sources.schemas import SOURCE_SCHEMAS
 
 LINE, HEADER = "line", "header"
@@ -98,7 +100,9 @@ class FactStream:
         """FactOrders now: per order, the rows of the latest batch that touched it."""
         try:
             touched = self.spark.read.parquet(f"{self.root}/touched")
-        except Exception:
+        except AnalysisException as err:
+            if not is_missing_path(err):  # nothing landed yet is the only reason for an empty table
+                raise
             return self.spark.createDataFrame([], star.FACT_ORDERS_SCHEMA)
         latest = touched.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
         deltas = self.spark.read.schema(
