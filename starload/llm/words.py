@@ -134,4 +134,4 @@ class WordEncoder:
 @cache
 def word_encoder(path: str) -> WordEncoder:
     """The process's encoder for a tokenizer; a Python worker keeps its words from task to task."""
-    return WordEncoder(path, remember=1_200_000)
+    return WordEncoder(path, remember=800_000)
