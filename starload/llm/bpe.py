@@ -18,12 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from starload.llm.staging import free_name, read_table, shuffle_parts, stage, text_of, tokenizer_file
 from starload.llm.words import slices, split_words, word_encoder
 
 BLOCK_CHARS = 16_000_000  # a block is closed after so many characters; one document is never split
+RUN_BITS = 32  # a row's place in its run of rows; the run's number stands above
 DECODE_TOKENS = 4_000_000  # tokens that are decoded at a time, or one document
 
 
@@ -43,6 +44,16 @@ def _unpacked(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
+def _packed_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, first all lowest bytes, then the next ones: small numbers compress well that way."""
+    return _packed(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(_unpacked(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def _ragged(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Indices of consecutive runs, each given by its start and length."""
     ends = np.cumsum(lengths)
@@ -59,9 +70,10 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     """
     parts = shuffle_parts(docs)
     keep = docs.drop(text, ids)
-    block, codes, part, words, places = (free_name(keep, n) for n in ("_block", "_codes", "_part", "_words", "_places"))
+    own_names = ("_block", "_run", "_codes", "_part", "_words", "_places")
+    block, run, codes, part, words, places = (free_name(keep, n) for n in own_names)
     own = StructType([
-        StructField(block, StringType()), StructField(codes, BinaryType()), StructField(part, IntegerType()),
+        StructField(block, StringType()), StructField(run, LongType()), StructField(codes, BinaryType()), StructField(part, IntegerType()),
         StructField(words, BinaryType()), StructField(places, BinaryType()),
     ])
     schema = StructType([*(StructField(f.name, f.dataType) for f in keep.schema), *own])
@@ -70,6 +82,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, name, size = _Numbers(), uuid.uuid4().hex, 0
+        runs = 0
 
         def word_lists() -> Iterator[pa.RecordBatch]:
             found: list[list[str]] = [[] for _ in range(parts)]
@@ -83,10 +96,11 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
                 [
                     *(pa.nulls(len(used), t) for t in kept_types),
                     pa.array([name] * len(used), pa.string()),
+                    pa.nulls(len(used), pa.int64()),
                     pa.nulls(len(used), pa.binary()),
                     pa.array(used, pa.int32()),
                     pa.array([_packed(" ".join(found[i]).encode("utf-8", "surrogatepass")) for i in used], pa.binary()),
-                    pa.array([_packed(np.diff(where[i], prepend=0).astype("<u4").tobytes()) for i in used], pa.binary()),
+                    pa.array([_packed_numbers(np.diff(where[i], prepend=0)) for i in used], pa.binary()),
                 ],
                 names=schema.names,
             )
@@ -101,16 +115,20 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
                 found = [
                     np.fromiter(map(numbers.__getitem__, w), "<u4", len(w)) for w in map(split_words, slices(value))
                 ]
-                coded.append(_packed(np.concatenate(found).tobytes()))
+                coded.append(np.concatenate(found))
                 size += len(value)
                 if size >= BLOCK_CHARS or i + 1 == batch.num_rows:
                     rows, n = batch.slice(start, i + 1 - start), i + 1 - start
+                    # The first row of a run holds the words of all its rows, and in ``places`` how many each has.
+                    rest = [None] * (n - 1)
                     yield pa.RecordBatch.from_arrays(
-                        [*rows.columns[:n_keep], pa.array([name] * n, pa.string()), pa.array(coded, pa.binary()),
-                         pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())],
+                        [*rows.columns[:n_keep], pa.array([name] * n, pa.string()),
+                         pa.array((runs << RUN_BITS) + np.arange(n)),
+                         pa.array([_packed_numbers(np.concatenate(coded)), *rest], pa.binary()), pa.nulls(n, pa.int32()),
+                         pa.nulls(n, pa.binary()), pa.array([_packed_numbers(np.array([len(c) for c in coded])), *rest], pa.binary())],
                         names=schema.names,
                     )
-                    start, coded = i + 1, []
+                    start, coded, runs = i + 1, [], runs + 1
                 if size >= BLOCK_CHARS:
                     yield from word_lists()
                     numbers, name, size = _Numbers(), uuid.uuid4().hex, 0
@@ -126,22 +144,27 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
                 data = [encoder.known[x] for x in found]
                 lengths = np.array([len(x) // 4 for x in data], "<u4")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([b]), pa.array([p], pa.binary()), pa.array([_packed(lengths.tobytes())], pa.binary()),
-                     pa.array([_packed(b"".join(data))], pa.binary())],
+                    [pa.array([b]), pa.array([p], pa.binary()), pa.array([_packed_numbers(lengths)], pa.binary()),
+                     pa.array([_packed_numbers(np.frombuffer(b"".join(data), "<u4"))], pa.binary())],
                     names=["block", "places", "lengths", "word_ids"],
                 )
 
     def put_back(rows: pa.Table, lists: pa.Table) -> pa.Table:
-        where = [np.cumsum(np.frombuffer(_unpacked(x), "<u4"), dtype=np.int64) for x in lists["places"].to_pylist()]
-        sizes = [np.frombuffer(_unpacked(x), "<u4").astype(np.int64) for x in lists["lengths"].to_pylist()]
-        flat = np.frombuffer(b"".join(map(_unpacked, lists["word_ids"].to_pylist())), "<u4").astype(np.int32)
+        where = [np.cumsum(_unpacked_numbers(x), dtype=np.int64) for x in lists["places"].to_pylist()]
+        sizes = [_unpacked_numbers(x).astype(np.int64) for x in lists["lengths"].to_pylist()]
+        flat = np.concatenate([_unpacked_numbers(x) for x in lists["word_ids"].to_pylist()]).astype(np.int32)
         order = np.concatenate(where)
         size = np.concatenate(sizes)
         lengths, starts = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
         lengths[order], starts[order] = size, np.cumsum(size) - size
         found, ends = [], [0]
-        for code in rows[codes].to_pylist():
-            numbers = np.frombuffer(_unpacked(code), "<u4")
+        runs = {
+            number >> RUN_BITS: (_unpacked_numbers(code), np.concatenate([[0], np.cumsum(_unpacked_numbers(counts), dtype=np.int64)]))
+            for number, code, counts in zip(*(rows[c].to_pylist() for c in (run, codes, places))) if code is not None
+        }
+        for number in rows[run].to_pylist():
+            (all_numbers, bounds), row = runs[number >> RUN_BITS], number & ((1 << RUN_BITS) - 1)
+            numbers = all_numbers[bounds[row] : bounds[row + 1]]
             found.append(flat[_ragged(lengths[numbers], starts[numbers])])
             ends.append(ends[-1] + len(found[-1]))
         column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
@@ -150,7 +173,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     table = stage(docs.select(*(F.col(f"`{c}`") for c in keep.columns), text_of(text).alias(codes)).mapInArrow(split, schema), "word-blocks")
     lists = table.where(F.col(part).isNotNull()).repartition(parts, part).select(block, words, places)
     found = lists.mapInArrow(look_up, "block string, places binary, lengths binary, word_ids binary")
-    rows = table.where(F.col(part).isNull()).select(*(F.col(f"`{c}`") for c in keep.columns), block, codes)
+    rows = table.where(F.col(part).isNull()).select(*(F.col(f"`{c}`") for c in keep.columns), block, run, codes, places)
     out = StructType([*(StructField(f.name, f.dataType) for f in keep.schema), StructField(ids, ArrayType(IntegerType()))])
     return rows.groupBy(block).cogroup(found.groupBy("block")).applyInArrow(put_back, out)
 
