@@ -3,8 +3,8 @@
 Texts are split into words once.  A block of documents keeps its words as numbers
 into the block's own word list, and only these lists are shuffled: equal words of all
 blocks meet in one task, which encodes each of them once.  The ids then return to
-the blocks and take the words' places.  Text itself never moves, and a very common
-word costs one entry per block.
+the blocks, which are stored in buckets and stay there, and take the words' places.  A very
+common word costs one entry per block.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from starload.llm.staging import free_name, read_table, shuffle_parts, stage, text_of, tokenizer_file
+from starload.llm.staging import free_name, read_table, shuffle_parts, stage_by, text_of, tokenizer_file
 from starload.llm.words import slices, split_words, word_encoder
 
 BLOCK_CHARS = 16_000_000  # a block is closed after so many characters; one document is never split
@@ -37,7 +37,7 @@ class _Numbers(dict):
 
 
 def _packed(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
 
 
 def _unpacked(data: bytes) -> bytes:
@@ -148,6 +148,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
                      pa.array([_packed_numbers(np.frombuffer(b"".join(data), "<u4"))], pa.binary())],
                     names=["block", "places", "lengths", "word_ids"],
                 )
+        encoder.forget()  # no other task sees these words
 
     def put_back(rows: pa.Table, lists: pa.Table) -> pa.Table:
         where = [np.cumsum(_unpacked_numbers(x), dtype=np.int64) for x in lists["places"].to_pylist()]
@@ -170,7 +171,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
         column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
         return pa.table([*(rows[c] for c in kept), column], names=[*kept, ids])
 
-    table = stage(docs.select(*(F.col(f"`{c}`") for c in keep.columns), text_of(text).alias(codes)).mapInArrow(split, schema), "word-blocks")
+    texts = docs.select(*(F.col(f"`{c}`") for c in keep.columns), text_of(text).alias(codes))
+    table = stage_by(texts.mapInArrow(split, schema), "word-blocks", block, parts)
     lists = table.where(F.col(part).isNotNull()).repartition(parts, part).select(block, words, places)
     found = lists.mapInArrow(look_up, "block string, places binary, lengths binary, word_ids binary")
     rows = table.where(F.col(part).isNull()).select(*(F.col(f"`{c}`") for c in keep.columns), block, run, codes, places)

@@ -7,6 +7,7 @@ its own tasks, and row numbers or blocks made by the writing job stay fixed.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,18 @@ def stage(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_by(df: DataFrame, kind: str, key: str, parts: int) -> DataFrame:
+    """Like ``stage``, with the rows in ``parts`` buckets by ``key``: grouping by it needs no shuffle.
+
+    Only tables of a catalog can have buckets.  The table's entry is dropped at once; its files stay.
+    """
+    spark, name = df.sparkSession, f"spark_catalog.default.staged_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(parts, key).option("path", new_folder(spark, kind)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def read_table(spark, source_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

@@ -52,13 +52,18 @@ class WordEncoder:
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
         self._remember = remember
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes]
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all words."""
+        self.known = {"": b""}
 
     def learn(self, words: Iterable[str]) -> None:
         """Make sure that ``known`` holds the ids of ``words`` as little-endian 32-bit bytes."""
         words = set(words)
         if len(self.known) + len(words) > self._remember:
-            self.known = {"": b""}
+            self.forget()
         new = words.difference(self.known)
         plain: set[str] = set()
         parts: dict[str, tuple[str, str]] = {}
