@@ -25,7 +25,7 @@ from starload.llm.words import slices, split_words, word_encoder
 
 BLOCK_CHARS = 16_000_000  # a block is closed after so many characters; one document is never split
 RUN_BITS = 32  # a row's place in its run of rows; the run's number stands above
-DECODE_TOKENS = 4_000_000  # tokens that are decoded at a time, or one document
+DECODE_TOKENS = 500_000  # tokens that are decoded at a time, or one document
 
 
 class _Numbers(dict):
@@ -158,17 +158,20 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
         size = np.concatenate(sizes)
         lengths, starts = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
         lengths[order], starts[order] = size, np.cumsum(size) - size
-        found, ends = [], [0]
+        ends, filled = [0], 0
         runs = {
             number >> RUN_BITS: (_unpacked_numbers(code), np.concatenate([[0], np.cumsum(_unpacked_numbers(counts), dtype=np.int64)]))
             for number, code, counts in zip(*(rows[c].to_pylist() for c in (run, codes, places))) if code is not None
         }
+        found = np.zeros(sum(int(lengths[numbers].sum()) for numbers, _ in runs.values()), np.int32)
         for number in rows[run].to_pylist():
             (all_numbers, bounds), row = runs[number >> RUN_BITS], number & ((1 << RUN_BITS) - 1)
             numbers = all_numbers[bounds[row] : bounds[row + 1]]
-            found.append(flat[_ragged(lengths[numbers], starts[numbers])])
-            ends.append(ends[-1] + len(found[-1]))
-        column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+            own = flat[_ragged(lengths[numbers], starts[numbers])]
+            found[filled : filled + len(own)] = own
+            filled += len(own)
+            ends.append(filled)
+        column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
         return pa.table([*(rows[c] for c in kept), column], names=[*kept, ids])
 
     texts = docs.select(*(F.col(f"`{c}`") for c in keep.columns), text_of(text).alias(codes))
