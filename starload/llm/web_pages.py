@@ -1,35 +1,43 @@
 """Main text of web pages by the templates that pages of one host share.
 
-A page's containers are tokens, each named by its tags and classes from the root down.
-Tokens with the same occurrence vector over a host's pages form an equivalence
-class.  The class that occurs exactly once on (nearly) every page is the host's template: its
-tokens nest, and what lies between them are slots.  The slot with the page's own text is the main
-one; menus, notices and other frame parts never are, whatever their length.
-
-An occurrence vector is kept as a sum of hashes of (page, count), so a host with a third of
-all pages is pre-aggregated like any other and no host's pages are ever gathered.
+Containers and blocks of text are tokens.  A container is named by its tags and classes from the
+root down, a block by its container and its words.  Tokens that occur on the same pages form an
+equivalence class.  A block occurs only where its container does, so it belongs to its
+container's class if both are on (nearly) equally many pages.  Such blocks are part of the host's template,
+like the containers that they nest in; what lies between them are slots with the pages' own text.
+
+Frame parts such as menus and comments are dropped, whatever their length.  A class word or a form
+that encloses the host's main slot does not make a frame part.
+
+Tokens are counted with pre-aggregation, so no host's pages are ever gathered.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.staging import read_table, stage, text_of
 
-TEMPLATE_SHARE = 0.9  # share of a host's pages on which a template token occurs
+TEMPLATE_SHARE = 0.9  # share of its container's pages on which a template token occurs
+LEAST_PAGES = 3  # different pages that must repeat a block before it counts as template
+LEAST_SHARE = 0.1  # share of a host's pages that a container needs to be part of the template
+LABEL = 12  # shorter repeated blocks are labels, and stay where their container has text of its own
+TRUSTED = 0.2  # marks are believed if they leave this share of the host's own text
 #: Elements whose content is never text of the page.
 SILENT = "script style noscript template title iframe object svg canvas head textarea select option button".split()
 #: Elements that frame the text.
 FRAMES = "nav header footer aside form dialog menu".split()
 #: Elements that structure a page; only these are template tokens.
 CONTAINERS = "html body main article section div table td ul ol".split() + FRAMES
-#: Words in a class, id or role that mark a frame part.
+#: Words in a class, id or role that mark a frame part, unless it holds the main slot.
 MARKS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer header masthead menu nav navbar navigation newsletter notice notices popup promo promotion related "
@@ -40,37 +48,44 @@ BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SILENT_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in SILENT}
 _STRUCTURE, _SILENT, _FRAMES = set(CONTAINERS), set(SILENT), set(FRAMES)
 
 
-def _walk(html: str) -> Iterator[tuple[str, tuple[str, ...], bool, str]]:
-    """Text and containers in page order: kind, container path, whether a frame part encloses it, and the text.
+class Block(NamedTuple):
+    """A piece of a page: a container's start if ``text`` is None, or else a block of text."""
+
+    path: str  # containers from the root down
+    frame: str  # path of the innermost container that is marked as a frame part, or empty
+    text: str | None
+
+
+def blocks(html: str) -> Iterator[Block]:
+    """Containers and text in page order, without what frame elements other than forms enclose.
 
     An end tag closes everything up to its start tag; one without a start tag is ignored.
+    White space is collapsed.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, token, frame part
-    at = 0
-    path: tuple[str, ...] = ()
-    framed = False
+    stack: list[tuple[str, str, str, bool]] = []  # tag, path, marked frame part, frame element
+    path, frame, hidden = "", "", False
+    at, pieces = 0, []
     while True:
         found = _TOKEN.search(html, at)
-        text = html[at : found.start() if found else len(html)]
-        if text:
-            yield "text", path, framed, text
+        if not hidden:
+            pieces.append(html[at : found.start() if found else len(html)])
+        tag = (found[2] or "").lower() if found else ""
+        if not found or tag in BLOCKS:
+            text = " ".join(unescape("".join(pieces)).split())
+            pieces = []
+            if text:
+                yield Block(path, frame, text)
         if not found:
             return
         at = found.end()
-        tag = (found[2] or "").lower()
-        if not tag:
-            continue
-        if tag in BLOCKS:
-            yield "break", path, framed, ""
-        elif tag == "br":
-            yield "text", path, framed, " "
+        if tag == "br":
+            pieces.append(" ")
         if tag in _SILENT:
             if not found[1] and not found[3].endswith("/"):
                 end = _SILENT_END[tag].search(html, at)
@@ -83,72 +98,134 @@ def _walk(html: str) -> Iterator[tuple[str, tuple[str, ...], bool, str]]:
             if depth is None:
                 continue
             del stack[depth:]
-        elif tag not in VOID:
+        else:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower()
-            own = tag in _FRAMES and not (tag == "header" and any(t == "article" for t, _, _ in stack))
-            stack.append((tag, f"{tag}.{'.'.join(names.split())}" if names else tag, own or bool(MARKS & set(re.split(r"[^a-z]+", names)))))
-        path, framed = tuple(token for _, token, _ in stack), any(frame for _, _, frame in stack)
-        if not found[1]:
-            yield "open", path, framed, ""
-
-
-def containers(html: str) -> dict[str, tuple[int, int]]:
-    """For every container outside frame parts: how often it occurs and how many characters it holds."""
-    counts: dict[str, list[int]] = {}
-    for kind, path, framed, text in _walk(html):
-        if framed or not path:
+            token = ".".join([tag, *re.sub(r"[\d/]+", "", names).split()])  # numbers differ from page to page
+            own = f"{path}/{token}"
+            marked = tag == "form" or bool(MARKS & set(re.split(r"[^a-z]+", names)))
+            element = tag in _FRAMES and tag != "form" and not (tag == "header" and any(t == "article" for t, *_ in stack))
+            stack.append((tag, own, own if marked else frame, hidden or element))
+        _, path, frame, hidden = stack[-1] if stack else ("", "", "", False)
+        if not found[1] and not hidden:
+            yield Block(path, frame, None)
+
+
+def _text_id(block: Block) -> int:
+    """A number other than 0 for a block's words within its container."""
+    return int.from_bytes(blake2b(f"{block.path}\n{block.text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True) or 1
+
+
+def _upwards(path: str, top: str = "") -> Iterator[str]:
+    """``path`` and the containers around it, up to ``top``."""
+    while len(path) > len(top):
+        yield path
+        path = path.rpartition("/")[0]
+    yield top
+
+
+class Token(NamedTuple):
+    """Counts of a container, or of a repeated block if ``text`` is not 0, on one page or all of a host's."""
+
+    path: str
+    frame: str
+    text: int
+    n: int  # most occurrences on a page
+    size: int  # characters; a container's are those that no frame part within it holds
+    pages: int
+
+
+def page_tokens(page: list[Block]) -> list[Token]:
+    """A page's containers, the page itself as the empty path, and its blocks."""
+    starts: dict[str, list] = {"": ["", 1, 0]}
+    texts: dict[int, list] = {}
+    for block in page:
+        if block.text is None:
+            starts.setdefault(block.path, [block.frame, 0, 0])[1] += 1
             continue
-        if kind == "open":
-            counts.setdefault("/".join(path), [0, 0])[0] += 1
-        elif kind == "text":
-            for depth in range(1, len(path) + 1):
-                counts.setdefault("/".join(path[:depth]), [0, 0])[1] += len(text)
-    return {token: (n, size) for token, (n, size) in counts.items()}
+        for path in _upwards(block.path, block.frame):
+            starts[path][2] += len(block.text)
+        own = texts.setdefault(_text_id(block), [block.path, block.frame, 0, 0])
+        own[2] += 1
+        own[3] += len(block.text)
+    return [Token(p, f, 0, n, size, 1) for p, (f, n, size) in starts.items()] + [Token(p, f, i, n, size, 1) for i, (p, f, n, size) in texts.items()]
 
 
-def main_text(html: str, slot: str | None) -> str:
-    """Text blocks within the container ``slot``, one to a line; without frame parts, white space collapsed.
+def deduce(tokens: list[Token]) -> tuple[str, list[int]]:
+    """The main slot's container and the template's blocks.
 
-    A page that lacks the slot, or a null slot, gives its article or main element, or else all text outside frame parts.
+    The main slot is the innermost article or main element with at least half of the pages' own text.
+    Without one it is the outermost container that has enough text outside frame parts; the empty path is the whole page.
     """
-    pieces = [(kind, "/".join(path), framed, text) for kind, path, framed, text in _walk(html)]
-    inside = lambda path, slot: path == slot or path.startswith(slot + "/")
-    if slot is None or not any(kind == "open" and path == slot for kind, path, _, _ in pieces):
-        slot = next((p for k, p, framed, _ in pieces if k == "open" and not framed and p.rpartition("/")[2].split(".")[0] in ("article", "main")), "")
-    blocks, block = [], []
-    for kind, path, framed, text in [*pieces, ("break", "", False, "")]:
-        if kind == "break":
-            blocks.append(" ".join(unescape("".join(block)).split()))
-            block = []
-        elif kind == "text" and not framed and (not slot or inside(path, slot)):
-            block.append(text)
-    return "\n".join(b for b in blocks if b)
-
-
-def host_slots(pages: DataFrame) -> DataFrame:
-    """``host`` and ``slot``, the container with the main text in the host's template.
-
-    ``pages`` has ``host`` and ``html``.  Of the template's slots the innermost article or main element
-    is taken, or else the innermost container with at least half of the page's text.
+    found = {t.path: t for t in tokens if not t.text}
+    pages = found[""].pages
+    size = {p: t.size for p, t in found.items()}
+    repeated = [t for t in tokens if t.text and t.path in found and t.pages >= max(LEAST_PAGES, TEMPLATE_SHARE * found[t.path].pages)]
+    for token in repeated:
+        for path in _upwards(token.path, token.frame):
+            if path in size:
+                size[path] -= token.size
+    # A container's text counts once: at the frame part, or the page, that it belongs to.
+    whole = lambda sizes: sum(n for p, n in sizes.items() if not p or found[p].frame == p)
+    if whole(size) <= 0:  # the pages hardly differ, which tells nothing about their template
+        repeated, size = [], {p: t.size for p, t in found.items()}
+    total = whole(size)
+    single = [p for p, t in found.items() if t.n == 1 and t.pages >= TEMPLATE_SHARE * pages]
+    named = [p for p in single if _is_named(p)]
+    depth = lambda p: p.count("/")
+    main = max((p for p in named if 2 * size[p] >= total > 0), key=depth, default=None)
+    if main is None:
+        main = min((p for p in single if size[p] >= TRUSTED * total), key=lambda p: (depth(p), -size[p], p), default="")
+        inner = [p for p in named if found[p].frame == found[main].frame and 2 * size[p] >= size[main] > 0]
+        main = max(inner, key=depth, default=main)
+    return main, [t.text for t in repeated if t.size >= LABEL * t.pages or size[t.path] <= 0]
+
+
+def _is_named(path: str) -> bool:
+    return path.rpartition("/")[2].split(".")[0] in ("article", "main")
+
+
+def main_text(html: str, main: str | None, template: list[int] | None) -> str:
+    """A page's own text blocks, one to a line, without frame parts and the blocks of the host's template.
+
+    If ``main`` is an article or main element, only its text counts.  A page that lacks ``main`` is judged by itself.
     """
+    page = list(blocks(html))
+    if main is None or not any(b.path == main if main else not b.frame and b.text for b in page):
+        main = deduce(page_tokens(page))[0]
+    known, around = set(template or []), set(_upwards(main))
+    inside = lambda path: not _is_named(main) or path == main or path.startswith(main + "/")
+    return "\n".join(b.text for b in page if b.text and b.frame in around and inside(b.path) and not (known and _text_id(b) in known))
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host``, its ``main`` slot's container and the ``template``'s blocks; ``pages`` has ``host`` and ``html``.
+
+    Copies of a page count once.
+    """
+    fields = "path string, frame string, text long, n long, size long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(h, p, token, n, size) for h, p, x in zip(*(c.to_pylist() for c in batch.columns)) for token, (n, size) in containers(x).items()]
-            types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, types)], names=["host", "page", "token", "n", "size"])
-
-    tokens = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(count, "host string, page long, token string, n long, size long")
-    vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector")
-    stats = tokens.groupBy("host", "token").agg(vector, F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.sum("size").alias("size"))
-    stats = stage(stats, "page-tokens")
-    per_host = stats.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("size").alias("all_size"))
-    single = stats.join(per_host, "host").where((F.col("most") == 1) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")))
-    classes = single.withColumn("class_size", F.count(F.lit(1)).over(Window.partitionBy("host", "vector")))  # a host's few template tokens
-    named = F.regexp_extract("token", r"([a-z]+)[^/]*$", 1).isin("article", "main")
-    depth = F.size(F.split("token", "/"))
-    rank = F.struct(named, (F.col("size") * 2 >= F.col("all_size")), F.when(named, -depth).otherwise(depth), "class_size", "token")
-    return classes.groupBy("host").agg(F.max_by("token", rank).alias("slot"))
+            rows = [(h, p, *token[:5]) for h, p, x in zip(*(c.to_pylist() for c in batch.columns)) for token in page_tokens(list(blocks(x)))]
+            types = (pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+            names = ["host", "page", "path", "frame", "text", "n", "size"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 7, types)], names=names)
+
+    tokens = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(count, f"host string, page long, {fields}")
+    once = tokens.groupBy("host", "path", "frame", "text", "page").agg(F.max("n").alias("n"), F.max("size").alias("size"))
+    stats = once.groupBy("host", "path", "frame", "text").agg(F.max("n").alias("n"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("pages"))
+    stats = stage(stats.where((F.col("text") == 0) | (F.col("pages") >= LEAST_PAGES)), "page-tokens")
+    all_pages = stats.where("path = '' and text = 0").select("host", F.col("pages").alias("all_pages"))
+    frequent = stats.join(all_pages, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))  # a few pages' worth for each host
+    per_host = frequent.groupBy("host").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [deduce([Token(**t) for t in tokens]) for tokens in batch.column(1).to_pylist()]
+            columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["host", "main", "template"])
+
+    return per_host.mapInArrow(judge, "host string, main string, template array<long>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -159,14 +236,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", text_of("html").alias("html"), host.alias("host"))
-    slots = stage(host_slots(rows.select("host", "html")), "host-slots")
+    templates = stage(host_templates(rows.select("host", "html")), "host-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(x.as_py(), slot.as_py()) for x, slot in zip(batch.column(2), batch.column(3))]
+            texts = [main_text(x.as_py(), main.as_py(), template.as_py()) for x, main, template in zip(*batch.columns[2:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    both = rows.join(slots, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "slot")
+    both = rows.join(templates, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "main", "template")
     return both.mapInArrow(extract, "page_id long, url string, text string")
 
 

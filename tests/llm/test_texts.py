@@ -176,6 +176,18 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in found.collect()} == {**{i: f"T{i}\na{i} & b c\nd" for i in range(4)}, 9: "", 10: "alone"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><div><p>{0}</div><div class=sidebar>Other things {1}</div>",
+    "<body><form action=x><div id=content><p>{0}</div><div class=comments>I agree {1}</div></form>",
+    "<body><h1>{1}</h1><div class='social-science'><p>{0}</div><footer>f</footer>",
+])
+def test_marks_around_the_main_text_do_not_drop_it(spark, page):
+    texts = [f"Own words of page {'abcdef'[i] * 9}, which are long enough to be the text" for i in range(5)]
+    rows = [(i, f"https://h.example/{i}", page.format(t, "uvwxyz"[i])) for i, t in enumerate(texts)] + [(9, "https://one.example/", page.format(texts[0], "u"))]
+    found = {r.page_id: r.text.split("\n")[-1] for r in web_pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**dict(enumerate(texts)), 9: texts[0]}
+
+
 def test_toxic_words_are_learnt_from_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
