@@ -188,6 +188,15 @@ def test_marks_around_the_main_text_do_not_drop_it(spark, page):
     assert found == {**dict(enumerate(texts)), 9: texts[0]}
 
 
+def test_blocks_that_a_host_repeats_are_no_text(spark):
+    page = "<main><div>Teaser {0}</div><article><p>Our shop is closed on Monday</p><h2>Intro</h2><p>Own words of page {0}, long enough</p><p>Buy two and pay for one</p></article></main>"
+    rows = [(i, f"https://h.example/{i}", page.format("abcdef"[i] * 9)) for i in range(6)]
+    rows += [(10 + i, "https://copies.example/", rows[0][2]) for i in range(4)]
+    found = {r.page_id: r.text for r in web_pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Intro\nOwn words of page {'abcdef'[i] * 9}, long enough" for i in range(6))
+    assert all(found[10 + i].startswith("Our shop") for i in range(4))
+
+
 def test_toxic_words_are_learnt_from_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
