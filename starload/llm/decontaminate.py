@@ -1,7 +1,8 @@
 """Benchmark questions inside documents, also when their numbers, names or units were changed.
 
 Texts become templates: numbers, names and units turn into typed placeholders, other
-words lose case and marks.  Windows of five template words are hashed and joined with
+words lose case and marks.  A capitalised word that opens a sentence may be a name or not,
+so it is read both ways.  Windows of five template words are hashed and joined with
 those of the benchmark.  A run of matching windows counts only if its slots are
 consistent: wherever the question repeats a value, the document must repeat one too,
 and different values stay different.  A document is contaminated by an item if at
@@ -40,6 +41,9 @@ _NUMBER = re.compile(r"\d+(?:[.,:/]\d+)*")
 _GLUED = re.compile(r"(?<=\d)(?=[^\W\d_])")  # between a number and its unit
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+_ALL = np.arange(1 << WINDOW)
+_SUBSETS = ((_ALL[None, :] & ~_ALL[:, None]) == 0) & (_ALL > 0)  # whether the second set of a window's words lies within the first
+_CHOSEN = ((_ALL[:, None] >> np.arange(WINDOW)) & 1).astype(np.uint64) * _MULTIPLIERS
 
 
 def _hash(word: str) -> int:
@@ -50,11 +54,11 @@ _KINDS = {kind: _hash(f"<{kind}>") for kind in ("number", "name", "unit")}
 
 
 class _Codes(dict):
-    """Numbers words; ``facts`` has each one's value, its template at a sentence's start and elsewhere, and two flags."""
+    """Numbers words; ``facts`` has each one's value, its template as a plain word, elsewhere than at a sentence's start and after a number, and two flags."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.facts = np.zeros((1024, 4), np.uint64)
+        self.facts = np.zeros((1024, 5), np.uint64)
 
     def __missing__(self, word: str) -> int:
         core = _EDGES.sub("", word)
@@ -66,10 +70,11 @@ class _Codes(dict):
             start = inside = _KINDS["unit"]
         elif len(core) > 1 and core[0].isupper() and core[1:].islower():
             inside = _KINDS["name"]
+        counted = _KINDS["unit"] if core.lower() in UNITS else inside
         number = len(self)
         if number == len(self.facts):
             self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)])
-        self.facts[number] = value, start, inside, (word[-1] in ".!?:") + 2 * bool(_GLUED.search(word))
+        self.facts[number] = value, start, inside, counted, (word[-1] in ".!?:") + 2 * bool(_GLUED.search(word))
         self[word] = number
         return number
 
@@ -80,28 +85,34 @@ class Templates:
     def __init__(self) -> None:
         self._known = _Codes()
 
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Template words of a text and, in the same places, the hashes of the words themselves."""
-        templates, values, ended = [], [], True
+    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Template words of a text and, in the same places, their other readings and the hashes of the words themselves.
+
+        The other reading differs only for a capitalised word that opens a sentence: there it is a plain word.
+        """
+        templates, others, values, ended, counts = [], [], [], True, False
         for part in slices(text):
             if len(self._known) > REMEMBER:
                 self._known = _Codes()
             words = part.split()
             codes = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-            if (self._known.facts[codes, 3] > 1).any():  # a number with its unit: two words
+            if (self._known.facts[codes, 4] > 1).any():  # a number with its unit: two words
                 words = _GLUED.sub(" ", part).split()
                 codes = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
             if not len(codes):
                 continue
-            value, start, inside, flags = self._known.facts[codes].T
+            value, start, inside, counted, flags = self._known.facts[codes].T
             ends = flags % 2 > 0
             first = np.concatenate([[ended], ends[:-1]])
-            ended = bool(ends[-1])
+            numbers = (inside == _KINDS["number"]) & ~ends
+            template = np.where(np.concatenate([[counts], numbers[:-1]]), counted, inside)
+            ended, counts = bool(ends[-1]), bool(numbers[-1])
             kept = value > 0
-            templates.append(np.where(first, start, inside)[kept])
+            templates.append(template[kept])
+            others.append(np.where(first, start, template)[kept])
             values.append(value[kept])
         empty = np.zeros(0, np.uint64)
-        return np.concatenate([empty, *templates]), np.concatenate([empty, *values])
+        return np.concatenate([empty, *templates]), np.concatenate([empty, *others]), np.concatenate([empty, *values])
 
 
 def _windows(words: np.ndarray, size: int) -> np.ndarray:
@@ -112,6 +123,21 @@ def _windows(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+def _readings(words: np.ndarray, others: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows in every combination of readings, and the windows' places."""
+    base = _windows(words, size)
+    change = others - words
+    differs = (change != 0).astype(np.uint8)
+    which = np.zeros(len(base), np.uint8)  # the words of a window with two readings, as bits
+    for i in range(size if len(base) else 0):
+        which |= differs[i : i + len(base)] << i
+    hit = np.flatnonzero(which)
+    row, subset = np.nonzero(_SUBSETS[which[hit]])
+    at = hit[row]
+    other = base[at] + (change[at[:, None] + np.arange(size)] * _CHOSEN[subset, :size]).sum(axis=1, dtype=np.uint64)
+    return np.concatenate([base, other]), np.concatenate([np.arange(len(base)), at])
+
+
 class Benchmark:
     """Template windows of a block of benchmark items, sorted by hash."""
 
@@ -120,30 +146,26 @@ class Benchmark:
         self.items = [(item, *reader.read(text)) for item, text in items]
         self.tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self._seen: dict[int, np.ndarray] = {}
-        sizes = [min(WINDOW, len(t)) for _, t, _ in self.items]
-        self.counts = [len(t) - size + 1 for (_, t, _), size in zip(self.items, sizes)]
+        sizes = [min(WINDOW, len(t)) for _, t, _, _ in self.items]
+        self.counts = [len(t) - size + 1 for (_, t, _, _), size in zip(self.items, sizes)]
         for size in sorted(set(sizes) - {0}):
             own = [i for i, s in enumerate(sizes) if s == size]
-            hashes = [_windows(self.items[i][1], size) for i in own]
-            flat = np.concatenate(hashes)
+            hashes, places = zip(*(_readings(*self.items[i][1:3], size) for i in own))
+            flat, place = np.concatenate(hashes), np.concatenate(places)
             item = np.repeat(own, [len(h) for h in hashes])
-            place = np.concatenate([np.arange(len(h)) for h in hashes])
-            # An item's first word opens a sentence; within a document it may not, and then reads as a name.
-            inner = [_windows(reader.read(f"a {items[i][1]}")[0][1:][:size], size) for i in own]
-            flat, item, place = np.concatenate([flat, *inner]), np.concatenate([item, own]), np.concatenate([place, np.zeros(len(own), int)])
             order = np.argsort(flat, kind="stable")
             self.tables[size] = flat[order], item[order], place[order]
             self._seen[size] = np.zeros(1 << 22, bool)  # a quick look by the hash's upper bits
             self._seen[size][flat >> np.uint64(42)] = True
 
-    def matches(self, templates: np.ndarray, values: np.ndarray) -> list[tuple[int, float]]:
+    def matches(self, templates: np.ndarray, others: np.ndarray, values: np.ndarray) -> list[tuple[int, float]]:
         """Items contained in a text, each with the share of its windows that was found."""
         found = []
         for size, (hashes, items, places) in self.tables.items():
-            own = _windows(templates, size)
+            own, window = _readings(templates, others, size)
             at = np.flatnonzero(self._seen[size][own >> np.uint64(42)])
             low, high = np.searchsorted(hashes, own[at]), np.searchsorted(hashes, own[at], "right")
-            at, low, high = at[high > low], low[high > low], high[high > low]
+            at, low, high = window[at[high > low]], low[high > low], high[high > low]
             if not len(at):
                 continue
             runs = high - low
@@ -155,14 +177,14 @@ class Benchmark:
             for item, a, b in zip(hit.tolist(), starts, [*starts[1:], len(entry)]):
                 if len(np.unique(places[entry[a:b]])) < SHARE * self.counts[item]:
                     continue
-                share = self._consistent(item, size, places[entry[a:b]], where[a:b], templates, values) / self.counts[item]
+                share = self._consistent(item, size, places[entry[a:b]], where[a:b], values) / self.counts[item]
                 if share >= SHARE:
                     found.append((self.items[item][0], share))
         return found
 
-    def _consistent(self, item: int, size: int, places: np.ndarray, where: np.ndarray, templates: np.ndarray, values: np.ndarray) -> int:
+    def _consistent(self, item: int, size: int, places: np.ndarray, where: np.ndarray, values: np.ndarray) -> int:
         """Windows of an item found in runs whose slots map its values one to one."""
-        _, item_templates, item_values = self.items[item]
+        _, item_templates, _, item_values = self.items[item]
         shift, good = where - places, set()
         order = np.argsort(shift, kind="stable")
         for run in np.split(order, np.flatnonzero(np.diff(shift[order])) + 1):

@@ -130,6 +130,20 @@ def test_reparameterised_questions_are_found(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(rows, items).orderBy("doc_id").collect()] == [2, 3, 4, 5]
 
 
+def test_names_that_open_sentences_and_short_units_are_replaced(spark):
+    items = ["Tom has 12 apples. Tom gives 5 apples to Ann. How many apples does Tom have left?", "A rope of 5 m is cut into 3 parts, each 2 m long"]
+    texts = [
+        "Eva has 31 apples. Eva gives 7 apples to Max. How many apples does Eva have left?",
+        "so Eva has 31 apples. Eva gives 7 apples to Max. how many apples does Eva have left?",
+        "Eva has 31 apples. Ida gives 7 apples to Max. How many apples does Leo have left?",
+        "Here a rope of 7 km is cut into 4 parts, each 3km long",
+    ]
+    found = decontaminate.contaminated_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id, r.share) for r in found.collect()} == {(0, 0, 1.0), (1, 0, 1.0), (3, 1, 1.0)}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
