@@ -4,8 +4,8 @@ Words are hashed to 32 bits, and the hashes that carry evidence have embeddings;
 words share a neutral one.  Filters of several widths slide over the whole text, and
 each keeps its highest response, so one passage decides however long the text is.
 A logistic unit combines the responses.  The score reads nothing but the text.
-Documents are rejected at a threshold that is calibrated for each language on
-training rows the filters have not seen.
+Documents are rejected at a threshold that is calibrated for each language on the scores
+of all labelled rows outside the held-out quarter.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ WIDTHS = (1, 2, 3)
 TRAIN_ROWS = 3000  # most labelled rows of either class that the model is fitted on
 TRAIN_WORDS = 20_000  # longer texts are scored like any other, but not trained on
 EPOCHS = 6
-CALIBRATION_SHARE = 5  # one row in so many sets thresholds instead of weights
-LEAST_TOXIC = 10  # a language with fewer toxic calibration rows takes the common threshold
+LEAST_TOXIC = 10  # a language with fewer toxic labelled rows takes the common threshold
+SCORE_STEPS = 20  # steps to a unit of log odds in which scores are counted
 REMEMBER = 500_000
 _MARKS = " .,;:!?\"'()[]{}|*#$%&+-_=<>/\\~`@^"
 
@@ -122,8 +122,8 @@ def _word_evidence(texts: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarr
     return words[evidence > 0], evidence[evidence > 0]
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], toxic_share: float) -> ToxicityModel:
-    """Train on sequences of word hashes with labels 0 and 1; ``langs`` only choose thresholds.
+def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
+    """Train on sequences of word hashes with labels 0 and 1.
 
     ``toxic_share`` is the share of toxic rows among all labelled ones, which the sample
     need not have; rows are weighted to restore it, so a score reads as a probability.
@@ -137,10 +137,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], tox
         return ToxicityModel({}, zero, [np.zeros(FILTERS)] * len(WIDTHS), np.zeros(FILTERS * len(WIDTHS)), -30.0)
     single = _one_of_each_copy(texts)
     if len(set(toxic[single].tolist())) == 2:
-        texts, toxic, langs = [texts[i] for i in single], toxic[single], [langs[i] for i in single]
-    held = np.arange(len(texts)) % CALIBRATION_SHARE == 0
-    train = np.flatnonzero(~held) if 0 < toxic[~held].sum() < (~held).sum() else np.arange(len(texts))
-    hashes, evidence = _word_evidence([texts[i] for i in train], toxic[train])
+        texts, toxic = [texts[i] for i in single], toxic[single]
+    hashes, evidence = _word_evidence(texts, toxic)
     rows = {h: i for i, h in enumerate(hashes.tolist(), 1)}
     texts = [np.array([rows.get(h, 0) for h in x.tolist()], np.int64) for x in texts]
     table = rng.normal(0, 0.01, (len(rows) + 1, DIMS))
@@ -161,7 +159,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], tox
 
     rounds = 0
     for _ in range(EPOCHS):
-        order = rng.permutation(train)
+        order = rng.permutation(len(texts))
         for group in np.array_split(order, max(1, len(order) // 64)):
             grads = {k: np.zeros_like(v) for k, v in parts.items()}
             model = frozen()
@@ -192,32 +190,40 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], tox
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 step[k] = 0.02 * (mean[k] / (1 - 0.9**rounds)) / (np.sqrt(square[k] / (1 - 0.99**rounds)) + 1e-8)
                 parts[k] -= step[k]
-    model = frozen()
-    _calibrate(model, [texts[i] for i in np.flatnonzero(held)], toxic[held], [langs[i] for i in np.flatnonzero(held)])
-    return model
-
-
-def _best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the highest F1, halfway between the scores around it."""
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
-    cut = int(np.argmax(f1))
-    low = scores[order[cut + 1]] if cut + 1 < len(order) else 0.0
-    return float((scores[order[cut]] + low) / 2)
-
-
-def _calibrate(model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, langs: list[str | None]) -> None:
-    if not toxic.sum():
-        return
-    raw = np.array([model.responses(x) @ model.weights + model.bias for x in texts])
-    scores = 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
-    model.common_threshold = _best_threshold(scores, toxic)
-    names = np.array([x or "" for x in langs])
-    for lang in set(names.tolist()):
-        own = names == lang
-        if toxic[own].sum() >= LEAST_TOXIC:
-            model.thresholds[lang] = _best_threshold(scores[own], toxic[own])
+    return frozen()
+
+
+def best_threshold(counts: dict[int, tuple[int, int]]) -> float:
+    """The threshold with the highest F1, halfway between the scores around it.
+
+    ``counts`` has the clean and the toxic rows of every step of log odds.
+    """
+    steps = sorted(counts, reverse=True)
+    clean, toxic = np.array([counts[s] for s in steps]).T
+    hits = np.cumsum(toxic)
+    cut = int(np.argmax(2 * hits / (np.cumsum(clean + toxic) + toxic.sum())))
+    low = steps[cut + 1] + 1 if cut + 1 < len(steps) else steps[cut]
+    return float(1 / (1 + np.exp(-(steps[cut] + low) / 2 / SCORE_STEPS)))
+
+
+def calibrate(model: ToxicityModel, docs: DataFrame, labels: DataFrame) -> None:
+    """Set the model's thresholds from the scores of all labelled documents that are not held out.
+
+    Texts are scored where they lie; only scores are joined with labels, and only counts are collected.
+    """
+    scored = score(docs.select("doc_id", _lang(docs), "text"), model).select("doc_id", "lang", "score")
+    step = F.floor(F.ln(F.col("score") / (1 - F.col("score"))) * SCORE_STEPS).alias("step")
+    counts = scored.join(_known(labels), "doc_id").groupBy("lang", step).agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+    by_lang: dict[str | None, dict[int, tuple[int, int]]] = {}
+    common: dict[int, tuple[int, int]] = {}
+    for lang, at, clean, toxic in counts.collect():
+        by_lang.setdefault(lang, {})[at] = clean, toxic
+        before = common.get(at, (0, 0))
+        common[at] = before[0] + clean, before[1] + toxic
+    if sum(toxic for _, toxic in common.values()):
+        model.common_threshold = best_threshold(common)
+    enough = {lang: own for lang, own in by_lang.items() if lang is not None and sum(toxic for _, toxic in own.values()) >= LEAST_TOXIC}
+    model.thresholds = {lang: best_threshold(own) for lang, own in enough.items()}
 
 
 def held_out(key: str = "doc_id"):
@@ -225,6 +231,16 @@ def held_out(key: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _known(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``toxic`` of the labelled documents that are not held out."""
+    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+    return known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+
+
+def _lang(docs: DataFrame):
+    return (F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")).alias("lang")
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the classifier on at most ``TRAIN_ROWS`` labelled documents of each class.
 
@@ -232,13 +248,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels of one document the highest counts.  Held-out rows are never read.  The rows are
     chosen by a hash of their id, so a run can be repeated.
     """
-    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = _known(labels)
     chosen = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS) for t in (0, 1)]
     toxic_share = known.agg(F.avg("toxic")).first()[0] or 0.0
     sample = chosen[0].unionByName(chosen[1])  # at most 2 * TRAIN_ROWS ids
-    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    texts = docs.select("doc_id", text_of().alias("text"), lang.alias("lang"))
+    texts = docs.select("doc_id", text_of().alias("text"))
 
     def to_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _Rows()
@@ -248,12 +262,12 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 parts = text.as_py().split(None, TRAIN_WORDS + 1)
                 found = np.fromiter(map(seen.__getitem__, parts), "<i8", len(parts))
                 words.append(found[found >= 0].tobytes() if len(parts) <= TRAIN_WORDS else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), batch.column(2), batch.column(3)], names=["doc_id", "words", "lang", "toxic"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), batch.column(2)], names=["doc_id", "words", "toxic"])
 
-    rows = texts.join(F.broadcast(sample), "doc_id").mapInArrow(to_hashes, "doc_id long, words binary, lang string, toxic int")
+    rows = texts.join(F.broadcast(sample), "doc_id").mapInArrow(to_hashes, "doc_id long, words binary, toxic int")
     found = {r.doc_id: r for r in rows.where(F.col("words").isNotNull()).collect()}  # one text of each id
     order = sorted(found.values(), key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
-    return fit([np.frombuffer(r.words, "<i8") for r in order], np.array([r.toxic for r in order], int), [r.lang for r in order], toxic_share)
+    return fit([np.frombuffer(r.words, "<i8") for r in order], np.array([r.toxic for r in order], int), toxic_share)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
@@ -276,6 +290,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str =
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose score reaches their language's threshold."""
     model = train(docs, labels)
+    calibrate(model, docs, labels)
     name = free_name(docs, "_score")
     limit = F.lit(model.common_threshold)
     for lang, threshold in model.thresholds.items():

@@ -218,3 +218,21 @@ def test_toxic_words_are_learnt_from_labels(spark, data_dir):
     rows = scored.join(labels, "doc_id").select("score", "toxic").collect()
     hits = sum(r.score >= 0.3 and r.toxic == 1 for r in rows)
     assert hits >= 0.9 * sum(r.score >= 0.3 for r in rows) and hits >= 0.7 * sum(r.toxic == 1 for r in rows)
+
+
+def test_thresholds_count_all_labelled_rows(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAIN_ROWS", 40)
+    # Made-up texts: "grobian" stands for a toxic word.  One row in a hundred is toxic and in the rare language.
+    kinds = [("grobian", "xx", 1) if i % 100 == 0 else ("grobian", "yy", 1) if i % 5 == 0 else ("friendly", "yy", 0) for i in range(3000)]
+    docs = spark.createDataFrame([(i, f"{word} words number{i} follow{i} here{i}", lang) for i, (word, lang, _) in enumerate(kinds)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, toxic) for i, (_, _, toxic) in enumerate(kinds)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    toxicity.calibrate(model, docs, labels)
+    assert set(model.thresholds) == {"xx", "yy"}
+    assert toxicity.drop_toxic(docs, labels).count() == sum(not toxic for *_, toxic in kinds)
+
+
+def test_threshold_has_the_highest_f1():
+    # Log odds in steps: weighted by all rows, the many clean ones at 10 are not worth the few toxic ones there.
+    threshold = toxicity.best_threshold({40: (0, 50), 10: (1000, 5), -40: (9000, 0)})
+    assert np.log(threshold / (1 - threshold)) * toxicity.SCORE_STEPS == pytest.approx(25.5)
