@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from starload.llm.staging import free_name, read_table, stage, text_of
 
 MIN_WORDS = 5  # a repeated run with fewer words is left alone: short lines repeat by chance
+#: Thai to Khmer, kana and Han characters: scripts that put no blanks between words.
+_DENSE = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: A word: two characters of such a script, or up to 30 others without white space, so a long line always has several.
+WORD = rf"[{_DENSE}]{{1,2}}|[^{_DENSE}\s\p{{Z}}]{{1,30}}"
 
 
 def _identity(key: str, text: Column) -> list[Column]:
@@ -29,7 +33,7 @@ def _identity(key: str, text: Column) -> list[Column]:
 def _numbered_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per line: position ``at``, its document's first position and end, two line hashes and its words."""
     body = text_of(text)
-    words = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "))) + F.when(F.trim(x) == "", 0).otherwise(1)
+    words = lambda x: F.regexp_count(x, F.lit(WORD))
     line = lambda x: F.struct(F.xxhash64(x).alias("a"), F.hash(x).alias("b"), words(x).cast("int").alias("words"))
     first, second = _identity(key, body)
     per_doc = docs.select(F.col(key).alias("key"), first.alias("id1"), second.alias("id2"), F.transform(F.split(body, "\n"), line).alias("lines"))

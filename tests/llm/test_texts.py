@@ -91,6 +91,13 @@ def test_short_lines_go_only_within_a_longer_run(spark):
     assert [r.text for r in found.collect()] == ["a b\nc d\ne f", "x\ny", "q\na b\nr", None]
 
 
+@pytest.mark.parametrize("line", ["这一行没有空格但是在许多文件里重复出现", "one\ttwo\tthree\tfour\tfive", "x" * 200])
+def test_long_lines_without_blanks_go(spark, line):
+    rows = [(1, f"a\n{line}"), (2, f"b\n{line}\nc")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id")
+    assert [r.text for r in found.collect()] == [f"a\n{line}", "b\nc"]
+
+
 def test_fingerprints_link_as_brute_force_does(spark):
     rng = np.random.default_rng(3)
     values = {int(v) for v in rng.integers(-(2**62), 2**62, 30)}
