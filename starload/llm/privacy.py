@@ -1,13 +1,14 @@
 """Personal data in texts, and the terms that give it away.
 
-Emails, IP addresses, card numbers and phone numbers are found by pattern.  Around them,
-words are weighed by what they disclose: over the whole corpus, how much likelier is a word
-next to one protected value than anywhere else?  If that reaches ``DISCLOSURE`` of the
-information needed to single the value out, the word is protected next to it as well:
+Emails, IP addresses, card numbers and phone numbers are found by pattern.  The words of
+their documents are weighed by what they disclose: over the whole corpus, how much likelier is a
+protected value in a document with the word than in any?  If that reaches ``DISCLOSURE`` of the
+information needed to single the value out, the word is protected in the whole document as well:
 with the value masked, it would still point to it.
 
-A word counts once for each distinct context of a value, so copies of a document are no
-evidence.  Everything is DataFrame functions, and texts are never shuffled.
+Every word of a document goes with its values once, so the estimate leaves one document out.
+Documents count once for each distinct context of a value, and not at all where a value's
+documents share nearly all their words: copies are no evidence.  Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from starload.llm.staging import free_name, read_table, stage, text_of
 
 DISCLOSURE = 0.8  # share of a value's information content that a word may reveal
-LEAST_CONTEXTS = 3  # distinct contexts of a value in which a word must occur to be weighed
-CONTEXT = 60  # characters on either side of a value in which words are weighed
+COPIES = 0.9  # share of words that two documents of a value have in common on average if they are near copies
+CONTEXT = 60  # characters on either side of a value that tell its contexts apart
 KINDS = ("email", "ip", "card", "phone")
 #: Possessive quantifiers and starts outside a run keep the time linear in the text; the matches stay the same.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -31,9 +32,10 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
+def _matches(text: Column, pattern: str | Column, kind: str) -> Column:
     """All matches with their code point offsets: what lies between them gives the places."""
-    both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    pattern = F.lit(pattern)
+    both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -87,13 +89,18 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _context_words(text: Column, span: Column) -> Column:
-    """Whole words of three letters or more near a span, lower case, with their offsets."""
+def _context(text: Column, span: Column) -> Column:
+    """A hash of the whole words near a span."""
     begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
     before = F.substring(text, begin + 1, span["start"] - begin)
     after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
-    moved = lambda spans, by: F.transform(spans, lambda s: F.struct(F.lower(s["value"]).alias("word"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end")))
-    return F.concat(moved(_matches(before, r"(?<=\P{L})\p{L}{3,}", "term"), begin), moved(_matches(after, r"(?<!\p{L})\p{L}{3,}(?=\P{L})", "term"), span["end"]))
+    words = lambda part, pattern: F.regexp_extract_all(F.lower(part), F.lit(pattern), F.lit(0))
+    return F.xxhash64(words(before, r"(?<=\P{L})\p{L}{3,}"), words(after, r"(?<!\p{L})\p{L}{3,}(?=\P{L})"))
+
+
+def _words(text: Column) -> Column:
+    """The different words of three letters or more, lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,26 +112,37 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     body = text_of(text)
     ids = [F.xxhash64(F.lit(i), F.col(key), body).alias(f"id{i}") for i in (1, 2)]
     spans = docs.select(F.col(key).alias("key"), *ids, body.alias("body"), personal_spans(body).alias("base"))
-    near = F.transform("base", lambda s: F.struct(F.lower(s["value"]).alias("value"), _context_words(F.col("body"), s).alias("words")))
-    rows = stage(spans.select("key", "id1", "id2", "base", near.alias("near")), "personal-spans")
-
-    contexts = rows.select("id1", "id2", F.explode("near").alias("near")).select("id1", "id2", "near.value", "near.words")
-    contexts = contexts.withColumn("context", F.xxhash64(F.transform("words", lambda w: w["word"])))
-    distinct = contexts.groupBy("value", "context").agg(F.first(F.array_distinct(F.transform("words", lambda w: w["word"]))).alias("words"))
-    of_value = distinct.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= LEAST_CONTEXTS)
-    together = distinct.select("value", F.explode("words").alias("word")).groupBy("value", "word").agg(F.count(F.lit(1)).alias("n_both"))
-    pairs = stage(together.where(F.col("n_both") >= LEAST_CONTEXTS).join(of_value, "value"), "context-words")
-
-    everywhere = docs.select(F.explode(F.array_distinct(F.split(F.lower(body), r"\P{L}+"))).alias("word"))
+    near = F.transform("base", lambda s: F.struct(F.lower(s["value"]).alias("value"), _context(F.col("body"), s).alias("context")))
+    words = F.when(F.size("base") > 0, _words(F.col("body")))
+    rows = stage(spans.select("key", "id1", "id2", "base", near.alias("near"), words.alias("words")), "personal-spans")
+
+    holders = rows.where(F.size("base") > 0)
+    contexts = holders.select("id1", "id2", F.explode("near").alias("near")).select("id1", "id2", "near.*")
+    distinct = contexts.groupBy("value", "context").agg(F.min(F.struct("id1", "id2")).alias("id")).groupBy("value", "id").agg(F.count(F.lit(1)).alias("n"))
+    of_value = distinct.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+    shared = stage(distinct.join(of_value.where("n_value > 1"), "value").select("value", "n_value", "id.*"), "shared-values")  # others have nothing left without one document
+    of_doc = holders.select("id1", "id2", "words").dropDuplicates(["id1", "id2"])
+    together = shared.join(of_doc, ["id1", "id2"]).select("value", "n_value", F.explode("words").alias("word"))
+    counts = stage(together.groupBy("value", "n_value", "word").agg(F.count(F.lit(1)).alias("n_both")), "value-words")
+    n = F.col("n_both").cast("double")
+    common = counts.groupBy("value").agg((F.sum(n * (n - 1)) / F.sum(n * (F.col("n_value") - 1))).alias("common"))
+    pairs = counts.where("n_both > 1").join(common.where(F.col("common") < COPIES).select("value"), "value")
+
+    everywhere = docs.select(F.explode(_words(body)).alias("word"))
     frequency = everywhere.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).join(pairs.select("word").distinct(), "word")
-    total = rows.count()
-    likelier = F.log2(F.col("n_both") / F.col("n_value") / (F.col("n_word") / F.lit(max(total, 1))))
-    needed = F.log2(F.lit(max(total, 1)) / F.col("n_value"))
+    total = F.lit(max(rows.count(), 1))
+    anywhere = F.col("n_value") / total
+    likelier = F.log2((F.col("n_both") - 1 + anywhere) / F.col("n_word") / anywhere)
+    needed = -F.log2(anywhere)
     telling = stage(pairs.join(frequency, "word").where((needed > 0) & (likelier >= DISCLOSURE * needed)).select("value", "word"), "telling-words")
 
-    words = contexts.select("id1", "id2", "value", F.explode("words").alias("at")).select("id1", "id2", "value", "at.*")
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("word").alias("value"))
-    added = words.join(telling, ["value", "word"]).groupBy("id1", "id2").agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    own = contexts.select("id1", "id2", "value").distinct().join(telling, "value")
+    held = own.join(of_doc, ["id1", "id2"]).where(F.array_contains("words", F.col("word")))
+    terms = stage(held.groupBy("id1", "id2").agg(F.collect_set("word").alias("words")), "document-terms")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    places = F.transform(_matches(F.col("body"), pattern, "term"), lambda s: s.withField("value", F.lower(s["value"])))
+    outside = F.filter(places, lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    added = spans.select("id1", "id2", "body", "base").join(terms, ["id1", "id2"]).select("id1", "id2", outside.alias("terms")).dropDuplicates(["id1", "id2"])
     found = rows.select("key", "id1", "id2", "base").join(stage(added, "term-spans"), ["id1", "id2"], "left")
     return found.select(F.col("key").alias(key), "id1", "id2", "base", F.coalesce("terms", F.array().cast(_SPANS)).alias("terms"))
 

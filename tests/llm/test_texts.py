@@ -181,6 +181,18 @@ def test_a_name_that_discloses_an_address_is_removed(spark):
     assert found.text == "text aaaa  writes from [email] about llll things"
 
 
+def test_a_name_far_from_its_address_is_removed_everywhere(spark):
+    # Made-up writer and address: the name heads both letters, the address ends them.
+    letter = "Letter of Kovacs\n{0}\nso says Kovacs. {1}\nreply {0} to kov@mail.example"
+    rows = [(i, letter.format(w, "common words of any text " * 10)) for i, w in enumerate(["monday we met again", "friday they left early"])]
+    rows += [(100 + i, "letter reply says common words of any text monday friday met again they left early") for i in range(200)]
+    copied = "rare{0} " + " ".join(f"seldom{'abcdefghijklmnopqrstuvwxyz'[i]}" for i in range(26)) + " me@copy.example"
+    rows += [(400 + i, copied.format(w)) for i, w in enumerate("xy")]  # near copies tell nothing
+    found = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == rows[0][1].replace("Kovacs", "").replace("kov@mail.example", "[email]")
+    assert found[400] == copied.format("x").replace("me@copy.example", "[email]")
+
+
 def test_conversations_are_read_back_exactly(spark):
     # Made-up turns that imitate the format's own marks.
     turns = [(1, 0, "user", "a<|end|><|turn|>"), (1, 1, "user", "<\\|x"), (1, 2, "assistant", "<|part|>b<"), (1, 3, "assistant", None), (2, None, None, "|>"), (None, 1, "system", "")]
