@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from starload.functions.columns import concat_text, date_key, date_name, parse_date, us_date_text
+from starload.functions.columns import add_days, concat_text, date_key, date_name, date_year, parse_date, us_date_text
 
 DIM_DATES_SCHEMA = StructType([
     StructField("DateKey", IntegerType()),
@@ -26,6 +26,14 @@ DEFAULT_START = "1990-01-01"
 DEFAULT_END = "1999-12-31"
 
 
+def run_date(spark: SparkSession, given: str | dt.date | None = None) -> dt.date:
+    """The date of a load run: the given one, or else today in the session's time zone.
+
+    A run asks once and hands the date on, so all its steps agree, also across midnight.
+    """
+    return parse_date(given) if given is not None else spark.range(1).select(F.current_date()).first()[0]
+
+
 def calendar_days(start, end) -> int:
     """Number of days from ``start`` to ``end``, both included; 0 if reversed."""
     a, b = parse_date(start), parse_date(end)
@@ -40,7 +48,7 @@ def date_spine(spark: SparkSession, start, end) -> DataFrame:
     """
     first: dt.date = parse_date(start)
     n = calendar_days(first, end)
-    return spark.range(n).select(F.date_add(F.lit(first).cast(DateType()), F.col("id").cast("int")).alias("Date"))
+    return spark.range(n).select(add_days(F.lit(first).cast(DateType()), F.col("id").cast("int")).alias("Date"))
 
 
 def fill_dim_dates(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -50,7 +58,7 @@ def fill_dim_dates(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) ->
     'July - 1996', 199603, 'Q3 - 1996', 1996, '1996'.
     """
     d = F.col("Date")
-    year = F.year(d)
+    year = date_year(d)
     return date_spine(spark, start, end).select(
         date_key(d).alias("DateKey"),
         concat_text(date_name(d, "weekday"), F.lit(", "), us_date_text(d)).alias("USADateName"),

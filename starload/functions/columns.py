@@ -23,12 +23,12 @@ def cast_text(c: ColumnOrName, n: int) -> Column:
 
     Counts Unicode code points; keeps blanks, case and nulls.
     """
-    return F.substring(_col(c).cast("string"), 1, n)
+    return left_text(_col(c).cast("string"), n)
 
 
 def left_text(c: ColumnOrName, n: int) -> Column:
     """The first ``n`` characters of a text."""
-    return F.left(_col(c).cast("string"), F.lit(n))
+    return F.left(_col(c), F.lit(n))
 
 
 def round_half_away(c: ColumnOrName, scale: int) -> Column:
@@ -113,11 +113,6 @@ def parse_date(value: str | dt.date | dt.datetime) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
-def run_date_key(run_date: str | dt.date | None = None) -> int:
-    """The run date as a calendar key, read once per run (today when omitted)."""
-    return key_of_date(parse_date(run_date) if run_date is not None else dt.date.today())
-
-
 def normalized_text(c: ColumnOrName) -> Column:
     """Text folded for comparison that ignores case and trailing blanks.
 

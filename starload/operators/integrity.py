@@ -8,39 +8,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.scd2 import filter_current, tracked_equal
-from starload.runtime import written
 from starload.specs import DimensionSpec, FlagConvention, ForeignKey
 
 
 def validate_foreign_keys(child: DataFrame, parents: dict[str, DataFrame], fks: list[ForeignKey]) -> DataFrame:
     """Per constraint: child rows whose non-null key has no parent, and null keys.
 
-    A null key passes, as a foreign-key constraint lets it.  The child is
-    scanned once: each parent's distinct key set is left-joined with a
-    marker and one aggregate counts every constraint.  Columns:
+    A null key passes, as a foreign-key constraint lets it.  Child rows are counted
+    per key before they are joined, so a hot key is one row.  Columns:
     ``constraint_name, orphan_rows, null_rows, passed``.
     """
-    df = child.select(*{fk.child_column for fk in fks})
-    for i, fk in enumerate(fks):
-        keys = (parents[fk.parent_table].select(F.col(fk.parent_column).alias(fk.child_column))
-                .where(F.col(fk.child_column).isNotNull()).distinct().withColumn(f"_p{i}", F.lit(True)))
-        df = df.join(written(keys, "parent-keys"), fk.child_column, "left")
-    aggs = []
-    for i, fk in enumerate(fks):
-        col = F.col(fk.child_column)
-        aggs.append(F.count(F.when(col.isNotNull() & F.col(f"_p{i}").isNull(), 1)).alias(f"o{i}"))
-        aggs.append(F.count(F.when(col.isNull(), 1)).alias(f"n{i}"))
-    totals = df.agg(*aggs)
-    rows = [
-        totals.select(
-            F.lit(fk.name).alias("constraint_name"),
-            F.col(f"o{i}").cast("bigint").alias("orphan_rows"),
-            F.col(f"n{i}").cast("bigint").alias("null_rows"),
-            (F.col(f"o{i}") == 0).alias("passed"),
-        )
-        for i, fk in enumerate(fks)
-    ]
-    return reduce(DataFrame.unionByName, rows)
+    reports = []
+    for fk in fks:
+        used = child.groupBy(F.col(fk.child_column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        known = parents[fk.parent_table].select(F.col(fk.parent_column).alias("_key"), F.lit(True).alias("_known"))
+        rows = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+        orphans = F.col("_key").isNotNull() & F.col("_known").isNull()
+        found = used.join(known, "_key", "left").agg(rows(orphans).alias("orphan_rows"), rows(F.col("_key").isNull()).alias("null_rows"))
+        reports.append(found.select(F.lit(fk.name).alias("constraint_name"), "orphan_rows", "null_rows", (F.col("orphan_rows") == 0).alias("passed")))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def overlapping_pairs(dim: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -62,15 +62,16 @@ def max_key(df: DataFrame, key_col: str) -> int:
 def key_versions(dim: DataFrame, spec: DimensionSpec, versions: str = "latest") -> DataFrame:
     """Business key to surrogate key pairs for a lookup.
 
-    ``"latest"``: one pair per business key, the highest surrogate key, current
-    or closed (a deleted product keeps its last key).  ``"all"``: every
+    ``"latest"``: one pair per business key, that of the version with the latest start,
+    current or closed (a deleted product keeps its last key).  ``"all"``: every
     version, as a lookup on the business key alone matches.
     """
     cols = [*spec.business_key, spec.surrogate_key]
     if versions == "all":
         return dim.select(*cols)
     if versions == "latest":
-        newest = dim.groupBy(*spec.business_key).agg(F.max(spec.surrogate_key).alias(spec.surrogate_key))
+        order = F.struct(spec.start_col, spec.surrogate_key)
+        newest = dim.groupBy(*spec.business_key).agg(F.max_by(spec.surrogate_key, order).alias(spec.surrogate_key))
         return written(newest, "newest-keys")
     raise ValueError(f"versions must be 'latest' or 'all', not {versions!r}")
 

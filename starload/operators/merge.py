@@ -67,6 +67,33 @@ def merge_actions(target: DataFrame, source: DataFrame, on: list[str], check_con
     return j.select(*cols, "action")
 
 
+def row_changes(target: DataFrame | None, source: DataFrame, on: list[str]) -> DataFrame:
+    """One row per key, with its ``action`` and every other column before and after the merge.
+
+    Columns: ``on``, ``action``, then ``<column>Before`` and ``<column>After``.  A row without a
+    counterpart has nulls on the missing side.  ``on`` must identify a row on either side.  Without a target
+    (``None``), every row is an insert and nothing is joined.
+    """
+    values = [c for c in source.columns if c not in on]
+    if target is None:
+        sides = [F.lit(None).cast(source.schema[c].dataType).alias(f"{c}Before") for c in values]
+        pairs = [x for c, before in zip(values, sides) for x in (before, F.col(c).alias(f"{c}After"))]
+        return source.select(*on, F.lit(INSERT).alias("action"), *pairs)
+    t = target.select(*on, *[F.col(c).alias(f"{c}Before") for c in values], F.lit(True).alias("_in_t"))
+    s = source.select(*on, *[F.col(c).alias(f"{c}After") for c in values], F.lit(True).alias("_in_s"))
+    same = reduce(lambda a, b: a & b, [F.col(f"{c}Before").eqNullSafe(F.col(f"{c}After")) for c in values], F.lit(True))
+    action = (F.when(F.col("_in_t").isNull(), F.lit(INSERT)).when(F.col("_in_s").isNull(), F.lit(DELETE))
+              .when(same, F.lit(UNCHANGED)).otherwise(F.lit(UPDATE)))
+    return t.join(s, on, "full_outer").select(*on, action.alias("action"), *[f"{c}{side}" for c in values for side in ("Before", "After")])
+
+
+def apply_changes(target: DataFrame, changes: DataFrame, on: list[str]) -> DataFrame:
+    """The table after ``row_changes`` without its unchanged rows: old rows it doesn't name, and its values afterwards."""
+    replaced = changes.where(F.col("action") != INSERT).select(*on)
+    after = changes.where(F.col("action") != DELETE).select(*on, *[F.col(f"{c}After").alias(c) for c in target.columns if c not in on])
+    return target.join(replaced, on, "left_anti").unionByName(after)
+
+
 def merged_table(actions: DataFrame, columns: list[str]) -> DataFrame:
     """The target after the merge: every row not deleted."""
     return actions.where(F.col("action") != DELETE).select(*columns)

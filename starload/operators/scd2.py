@@ -15,6 +15,10 @@ no             yes              current row closed (vanished)
 rejected       any              untouched
 =============  ===============  =========================================
 
+With ``keep_placeholders``, a current row whose tracked columns are all null was added for facts
+that came before their member.  It stays open until its key is in a source; then it takes the
+source's values in place, keeping its surrogate key and start date.
+
 Only current rows take part in the join, so history that grows run after
 run passes through without a shuffle.  Closed rows never change unless
 ``restamp_history`` reproduces the legacy loader's behaviour of overwriting the
@@ -29,7 +33,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import normalized_text
@@ -37,7 +41,7 @@ from starload.operators.keys import assign_surrogate_keys, max_key, positions
 from starload.runtime import new_folder
 from starload.specs import DimensionSpec, FlagConvention
 
-UNCHANGED, CHANGED, NEW, VANISHED, REJECTED = "unchanged", "changed", "new", "vanished", "rejected"
+UNCHANGED, CHANGED, NEW, VANISHED, REJECTED, COMPLETED = "unchanged", "changed", "new", "vanished", "rejected", "completed"
 
 
 def _all(conds: list[Column]) -> Column:
@@ -83,12 +87,18 @@ def check_flag_type(dim: DataFrame, spec: DimensionSpec, conv: FlagConvention) -
             f"{conv.flag_type.simpleString()} flags; one warehouse keeps one convention")
 
 
+def is_placeholder(spec: DimensionSpec) -> Column:
+    """Whether a dimension row stands in for a member of which only the key is known."""
+    return _all([F.col(c).isNull() for c in spec.tracked])
+
+
 def classify(
     dim: DataFrame,
     source: DataFrame,
     spec: DimensionSpec,
     conv: FlagConvention,
     rejected: DataFrame | None = None,
+    keep_placeholders: bool = False,
 ) -> DataFrame:
     """Current rows full-outer-joined with the source snapshot, with an ``_action``.
 
@@ -106,8 +116,10 @@ def classify(
     j = cur.join(src, keys, "full_outer")
     same = tracked_equal(spec, {c: F.col(c) for c in spec.tracked}, {c: F.col(f"_s_{c}") for c in spec.tracked})
     in_c, in_s = F.col("_in_c").isNotNull(), F.col("_in_s").isNotNull()
+    placeholder = in_c & is_placeholder(spec) if keep_placeholders else F.lit(False)
     action = (
         F.when(F.col("_rejected").isNotNull(), F.lit(REJECTED))
+        .when(placeholder, F.when(in_s & ~same, F.lit(COMPLETED)).otherwise(F.lit(UNCHANGED)))
         .when(in_c & in_s & same, F.lit(UNCHANGED))
         .when(in_c & in_s, F.lit(CHANGED))
         .when(in_s, F.lit(NEW))
@@ -126,6 +138,7 @@ def scd2_sync(
     restamp_history: bool = False,
     close_absent: bool = True,
     scratch: str | None = None,
+    keep_placeholders: bool = False,
 ) -> DataFrame:
     """The next version of a type-2 dimension after syncing one source snapshot.
 
@@ -142,14 +155,15 @@ def scd2_sync(
 
     # The join feeds both the closed rows and the new versions; written once,
     # it is shuffled once.
-    j = classify(dim, source, spec, conv, rejected)
+    j = classify(dim, source, spec, conv, rejected, keep_placeholders)
     j.write.mode("overwrite").parquet(f"{scratch}/classified")
     j = dim.sparkSession.read.parquet(f"{scratch}/classified")
     action = F.col("_action")
 
     closes = action.isin(closing)
     current_after = j.where(F.col("_in_c").isNotNull()).select(
-        spec.surrogate_key, *keys, *spec.tracked, spec.start_col,
+        spec.surrogate_key, *keys,
+        *[F.when(action == COMPLETED, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in spec.tracked], spec.start_col,
         F.when(closes, F.lit(run_key)).otherwise(F.col(spec.end_col)).cast("int").alias(spec.end_col),
         F.when(closes, F.lit(conv.closed)).otherwise(F.col(spec.flag_col)).cast(conv.flag_type).alias(spec.flag_col),
     )
@@ -169,6 +183,64 @@ def scd2_sync(
     return history.select(*cols).unionByName(current_after.select(*cols)).unionByName(fresh.select(*cols))
 
 
+def revise_history(
+    dim: DataFrame,
+    states: DataFrame,
+    spec: DimensionSpec,
+    conv: FlagConvention,
+    start_key: int,
+    scratch: str | None = None,
+) -> DataFrame:
+    """The dimension after its members' values from ``start_key`` on are replaced for a while.
+
+    ``states`` has one row per business key: the tracked columns, ``_exists`` (false: the key has no valid
+    version in that time) and ``_until``, the date key at which the stored history goes on (null: never).  Stored
+    versions are cut at both ends of that time, and touching versions with equal values become
+    one.  A version keeps its surrogate key, also if its start moves; new ones get keys after the largest
+    one, in order of business key and start.  Keys whose values don't differ are left alone, so
+    doing it again changes nothing.
+    """
+    keys, last = list(spec.business_key), F.lit(99999999)  # an open end, for comparing
+    scratch = scratch or new_folder(dim.sparkSession, "revised")
+    start, end = F.col(spec.start_col), F.coalesce(F.col(spec.end_col), last)
+    now = dim.where((start <= start_key) & (end > start_key))
+    said = states.select(*keys, F.col("_exists").alias("_new"), F.coalesce("_until", last).alias("_until"), *[F.col(c).alias(f"_s_{c}") for c in spec.tracked])
+    had = now.select(*keys, F.lit(True).alias("_old"), *spec.tracked)
+    same = tracked_equal(spec, {c: F.col(c) for c in spec.tracked}, {c: F.col(f"_s_{c}") for c in spec.tracked})
+    existed = F.col("_old").isNotNull()
+    differs = said.join(had, keys, "left").where((existed != F.col("_new")) | (existed & F.col("_new") & ~same))
+    differs.select(*said.columns).write.mode("overwrite").parquet(f"{scratch}/differing")
+    differs = dim.sparkSession.read.schema(said.schema).parquet(f"{scratch}/differing")
+
+    touched = dim.join(differs.select(*keys, "_until"), keys)
+    piece = lambda begin, stop, key: [*keys, *spec.tracked, begin.alias("_from"), stop.alias("_to"), key.alias("_key")]
+    surrogate = F.col(spec.surrogate_key)
+    before = touched.where(start < start_key).select(*piece(start, F.least(end, F.lit(start_key)), surrogate))
+    # A version cut in two keeps its key on the earlier piece.
+    after = touched.where(end > F.col("_until")).select(*piece(F.greatest(start, F.col("_until")), end, F.when((start >= start_key), surrogate)))
+    instead = differs.where("_new").select(*keys, *[F.col(f"_s_{c}").alias(c) for c in spec.tracked], F.lit(start_key).alias("_from"),
+                                           F.col("_until").alias("_to"), F.lit(None).cast("long").alias("_key"))
+    by_key = Window.partitionBy(*keys).orderBy("_from")  # a member's versions: one per extract at most
+    pieces = before.unionByName(after).unionByName(instead).withColumns({f"_p_{c}": F.lag(c).over(by_key) for c in [*spec.tracked, "_to"]})
+    goes_on = F.coalesce(F.col("_p__to") == F.col("_from"), F.lit(False)) & tracked_equal(
+        spec, {c: F.col(c) for c in spec.tracked}, {c: F.col(f"_p_{c}") for c in spec.tracked})
+    runs = pieces.withColumn("_run", F.sum(F.when(goes_on, 0).otherwise(1)).over(by_key))
+    versions = runs.groupBy(*keys, "_run").agg(
+        *[F.min_by(c, "_from").alias(c) for c in spec.tracked], F.min("_from").alias(spec.start_col), F.max("_to").alias("_to"),
+        F.min_by("_key", F.when(F.col("_key").isNotNull(), F.col("_from"))).alias(spec.surrogate_key))
+    open_end = F.col("_to") == last
+    versions = versions.withColumns({
+        spec.end_col: F.when(~open_end, F.col("_to")).cast("int"),
+        spec.flag_col: F.when(open_end, F.lit(conv.current)).otherwise(F.lit(conv.closed)).cast(conv.flag_type),
+    }).select(*spec.columns)
+    versions.write.mode("overwrite").parquet(f"{scratch}/versions")
+    versions = dim.sparkSession.read.schema(versions.schema).parquet(f"{scratch}/versions")
+    fresh = assign_surrogate_keys(versions.where(surrogate.isNull()).drop(spec.surrogate_key), [*keys, spec.start_col], spec.surrogate_key,
+                                  max_key(dim, spec.surrogate_key), f"{scratch}/new_versions")
+    untouched = dim.join(differs.select(*keys), keys, "left_anti").select(*spec.columns)
+    return untouched.unionByName(versions.where(surrogate.isNotNull())).unionByName(fresh.select(*spec.columns))
+
+
 def restamp(history: DataFrame, touched_keys: DataFrame, spec: DimensionSpec, run_key: int) -> DataFrame:
     """Set ``EndDate`` to the run key on closed rows of the touched business keys."""
     keys = list(spec.business_key)

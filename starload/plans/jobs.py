@@ -10,6 +10,7 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from starload.plans.loads import (
     extracts_through,
     previous_extract,
     rebuild_calendar,
+    refresh_facts,
     replay_dimension,
     replay_loads,
     status_frame,
@@ -42,6 +44,7 @@ from starload.plans.loads import (
     truncate_warehouse as truncate_tables,
 )
 from starload.sources import extracts as ex
+from starload.sources.schemas import FACT_CHANGES
 from starload.sources.warehouse import Warehouse
 from starload.specs import FLUSH_FILL, INCREMENTAL, FlagConvention
 
@@ -71,6 +74,11 @@ def _snap(sources, extract_date) -> star.Snapshot:
     return star.Snapshot(sources, ex.as_date(extract_date))
 
 
+def _profiled(spark, sources, extract_date) -> star.Snapshot:
+    """A snapshot whose key profiles are written once, so that Spark can split a hot order in joins with them."""
+    return star.Snapshot(sources, ex.as_date(extract_date), new_folder(spark, "profiles"))
+
+
 # ---------------------------------------------------------------- sources
 
 def scan_source_extract(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
@@ -341,7 +349,7 @@ def extract_fact_orders(spark: SparkSession, source_dir: str, extract_date=LAST_
     ``quarantine_dir`` with their reason, by default a new folder below the shared one.
     """
     sources = _sources(spark, source_dir)
-    snap = _snap(sources, extract_date)
+    snap = _profiled(spark, sources, extract_date)
     prods, custs, dates = _dims_through(spark, sources, extract_date)
     star.quarantined_lines(snap).write.mode("overwrite").parquet(quarantine_dir or new_folder(spark, "quarantined-lines"))
     return star.fact_orders_source(snap, prods, custs, dates, versions)
@@ -361,7 +369,47 @@ def dropped_fact_lines_report(spark: SparkSession, source_dir: str, extract_date
     """Distinct order lines of the extract per reason the fact build leaves them out."""
     sources = _sources(spark, source_dir)
     prods, custs, dates = _dims_through(spark, sources, extract_date)
-    return star.dropped_lines_report(_snap(sources, extract_date), prods, custs, dates)
+    return star.dropped_lines_report(_profiled(spark, sources, extract_date), prods, custs, dates)
+
+
+def load_facts_with_placeholder_members(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
+    """FactOrders with the sales of unknown products and customers, under placeholder members of the dimensions."""
+    sources, wh = _sources(spark, source_dir), Warehouse.create(spark)
+    for which in ("DimProducts", "DimCustomers"):
+        replay_dimension(wh, sources, which, extract_date)
+    refresh_facts(wh, sources, extract_date, unknown="placeholder")
+    return wh.read("FactOrders")
+
+
+def complete_placeholder_members(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
+    """Every placeholder member of a series of loads: when it was added, when its attributes came, and its order lines."""
+    sources, wh = _sources(spark, source_dir), Warehouse.create(spark)
+    members, completed, options = [], [], IncrementalOptions(unknown_members="placeholder")
+    for d in extracts_through(sources, extract_date):
+        load = IncrementalLoad(wh, sources, d, options=options)
+        _complete(load)
+        for name, spec in (("products", star.PRODUCTS), ("customers", star.CUSTOMERS)):
+            dim, unnamed = wh.read(spec.name), scd2.is_placeholder(spec)
+            rows = lambda which, date: dim.where(which).select(
+                F.lit(name).alias("dimension"), F.col(spec.business_key[0]).cast("string").alias("business_key"),
+                F.col(spec.surrogate_key).alias("key"), date)
+            members.append(rows(unnamed & (F.col("StartDate") == key_of_date(d)), F.col("StartDate").alias("added")))
+            completed.append(rows(~unnamed, F.lit(key_of_date(d)).alias("completed")))
+    union = lambda parts: reduce(DataFrame.unionByName, parts)
+    named = union(completed).groupBy("dimension", "key").agg(F.min("completed").alias("completed"))
+    facts = wh.read("FactOrders")
+    sold = union([
+        facts.groupBy(F.lit(name).alias("dimension"), F.col(spec.surrogate_key).alias("_sold")).agg(F.count(F.lit(1)).alias("n"))
+        .join(wh.read(spec.name).select(F.col(spec.surrogate_key).alias("_sold"), F.col(spec.business_key[0]).cast("string").alias("business_key")), "_sold")
+        for name, spec in (("products", star.PRODUCTS), ("customers", star.CUSTOMERS))])
+    lines = sold.groupBy("dimension", "business_key").agg(F.sum("n").alias("order_lines"))
+    return (union(members).join(named, ["dimension", "key"], "left").join(lines, ["dimension", "business_key"], "left")
+            .select("dimension", "business_key", "added", "completed", F.coalesce("order_lines", F.lit(0)).cast("bigint").alias("order_lines")))
+
+
+def fact_orders_changed_lines(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
+    """The change log of incremental loads: every fact line they inserted, updated or deleted, before and after."""
+    return _warehouse_after(spark, _sources(spark, source_dir), extract_date).read(FACT_CHANGES)
 
 
 def lookup_product_key_latest(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:
@@ -576,7 +624,7 @@ def sync_fact_orders(spark: SparkSession, source_dir: str, extract_date=LAST_EXT
     wh = _warehouse_after(spark, sources, previous_extract(sources, extract_date))
     load = IncrementalLoad(wh, sources, extract_date)
     _complete(load)
-    return load.actions.select("OrderID", "ProductKey", "CustomerKey", "OrderDateKey",
+    return load.actions().select("OrderID", "ProductKey", "CustomerKey", "OrderDateKey",
                                "ActualOrderUnitPrice", "ActualOrderQuantity", "action")
 
 

@@ -15,12 +15,13 @@ on a twentieth of the orders) when it is not.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.columns import cast_text, date_key, fits_decimal, round_half_away
+from starload.functions.columns import cast_decimal, cast_int, cast_text, date_key, fits_decimal, round_half_away
 from starload.operators.keys import key_versions, lookup_key_at, lookup_surrogate_key
 from starload.sources.extracts import (
     ROWS,
@@ -82,19 +83,21 @@ class Snapshot:
     extract_date: dt.date
     scratch: str | None = None
     _profiles: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _locks: dict[str, threading.Lock] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return at_extract(self.sources[name], self.extract_date)
 
     def profile(self, name: str) -> DataFrame:
-        if name not in self._profiles:
-            prof = key_profile(self.table(name), BUSINESS_KEYS[name])
-            if self.scratch is not None:
-                path = f"{self.scratch}/profile_{name}"
-                prof.write.mode("overwrite").parquet(path)
-                prof = prof.sparkSession.read.parquet(path)
-            self._profiles[name] = prof
-        return self._profiles[name]
+        with self._locks.setdefault(name, threading.Lock()):  # steps of a load run side by side
+            if name not in self._profiles:
+                prof = key_profile(self.table(name), BUSINESS_KEYS[name])
+                if self.scratch is not None:
+                    path = f"{self.scratch}/profile_{name}"
+                    prof.write.mode("overwrite").parquet(path)
+                    prof = prof.sparkSession.read.schema(prof.schema).parquet(path)
+                self._profiles[name] = prof
+            return self._profiles[name]
 
     def loadable(self, name: str) -> DataFrame:
         """Distinct rows whose non-null key carries one distinct row."""
@@ -198,11 +201,27 @@ def priced(df: DataFrame) -> DataFrame:
     return df.withColumn("_price", rounded).withColumn("_fits", fits_decimal(rounded, PRICE_PRECISION, PRICE_SCALE))
 
 
-def keyed_headers(snap: Snapshot, dim_customers: DataFrame, dim_dates: DataFrame, versions: str) -> DataFrame:
-    """Loadable order headers with ``OrderDateKey`` in the calendar and a ``CustomerKey``."""
+def headers_in_calendar(snap: Snapshot, dim_dates: DataFrame) -> DataFrame:
+    """Loadable order headers with ``OrderDateKey``, inside the calendar."""
     headers = snap.loadable("order_headers")
     dated = headers.select("order_id", "customer_id", date_key("order_date").alias("OrderDateKey"))
-    in_calendar = dated.join(dim_dates.select(F.col("DateKey").alias("OrderDateKey")), "OrderDateKey", "left_semi")
+    return dated.join(dim_dates.select(F.col("DateKey").alias("OrderDateKey")), "OrderDateKey", "left_semi")
+
+
+def unknown_members(snap: Snapshot, dim_products: DataFrame, dim_customers: DataFrame, dim_dates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Product and customer ids that no dimension row has, though nothing else keeps their order lines from loading."""
+    headers = headers_in_calendar(snap, dim_dates).where(F.col("customer_id").isNotNull())
+    lines = loadable_lines(snap)
+    known = lambda dim, key, name: dim.select(F.col(key).alias(name)).distinct()
+    products = lines.join(known(dim_products, "ProductID", "product_id"), "product_id", "left_anti").join(headers, "order_id", "left_semi")
+    customers = headers.join(known(dim_customers, "CustomerID", "customer_id"), "customer_id", "left_anti").join(lines, "order_id", "left_semi")
+    return (products.select(F.col("product_id").alias("ProductID")).distinct(),
+            customers.select(F.col("customer_id").alias("CustomerID")).distinct())
+
+
+def keyed_headers(snap: Snapshot, dim_customers: DataFrame, dim_dates: DataFrame, versions: str) -> DataFrame:
+    """Loadable order headers with ``OrderDateKey`` in the calendar and a ``CustomerKey``."""
+    in_calendar = headers_in_calendar(snap, dim_dates)
     if versions == "order_date":
         return lookup_key_at(in_calendar, dim_customers, CUSTOMERS, "customer_id", "OrderDateKey")
     return lookup_surrogate_key(in_calendar, dim_customers, CUSTOMERS, ["customer_id"], versions)
@@ -239,8 +258,8 @@ def fact_orders_source(
         F.col("CustomerKey"),
         F.col("OrderDateKey"),
         F.col("ProductKey"),
-        F.col("_price").cast("decimal(10,2)").alias("ActualOrderUnitPrice"),
-        F.col("quantity").alias("ActualOrderQuantity"),
+        cast_decimal("_price", PRICE_PRECISION, PRICE_SCALE).alias("ActualOrderUnitPrice"),
+        cast_int("quantity").alias("ActualOrderQuantity"),
     )
 
 

@@ -69,6 +69,13 @@ FACT_ORDERS_SCHEMA = _schema(
     ("ProductKey", LongType()), ("ActualOrderUnitPrice", DecimalType(10, 2)),
     ("ActualOrderQuantity", IntegerType()))
 
+# The lasting log of fact lines that incremental runs inserted, updated or deleted.
+FACT_CHANGES = "FactOrdersChanges"
+FACT_CHANGES_SCHEMA = _schema(
+    ("RunDate", IntegerType()), ("OrderID", LongType()), ("ProductKey", LongType()), ("action", StringType()),
+    *[(f.name + side, f.dataType) for f in FACT_ORDERS_SCHEMA.fields if f.name not in ("OrderID", "ProductKey")
+      for side in ("Before", "After")])
+
 STATUS_SCHEMA = _schema(
     ("Step", IntegerType()), ("Object", StringType()), ("Status", IntegerType()),
     ("Rows", LongType()), ("Message", StringType()))

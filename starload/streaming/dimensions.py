@@ -41,12 +41,12 @@ class DimensionStream:
                 label = f"stream-{which}-{batch_id}-{d.isoformat()}"
                 if self.wh.has_published(label):
                     continue
-                applied = self.wh.read(which).agg(F.max("StartDate")).first()[0]
-                if applied is not None and key_of_date(d) < applied:
-                    raise LateExtractError(f"{table} of {d}: {which} already holds versions from {applied}")
+                later = [a for a in self.wh.applied_extracts(which) if a > d]
+                if later:
+                    raise LateExtractError(f"{table} of {d}: {which} already holds the extract of {later[-1]}")
                 sources = {table: batch.where(F.col("extract_date") == F.lit(d)),
                            "category_extracts": self.categories}
-                run = _Run(self.wh, label)
+                run = _Run(self.wh, label, d)
                 sync_dimension(run, star.Snapshot(sources, d), which, self.options, key_of_date(d),
                                close_absent=False)
                 run.publish([which])

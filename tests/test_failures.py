@@ -11,14 +11,14 @@ from starload.plans.loads import LoadFailed, StepResult, _message, require_succe
 from starload.plans.star import PRODUCTS
 from starload.runtime import new_folder
 from starload.sources.extracts import read_sources
-from starload.sources.warehouse import Warehouse
+from starload.sources.warehouse import Part, Warehouse
 from starload.streaming.dimensions import DimensionStream, LateExtractError
 
 
 def test_missing_published_folder_raises(spark):
     wh = Warehouse.create(spark)
     assert wh.read("DimDates").count() == 0  # never published: empty
-    wh.publish("r00001-test", {"DimDates": f"{wh.root}/runs/absent/DimDates"})
+    wh.publish("r00001-test", {"DimDates": {"": Part(f"{wh.root}/runs/absent/DimDates", 1)}})
     with pytest.raises(AnalysisException):
         wh.read("DimDates")
 

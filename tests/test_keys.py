@@ -27,10 +27,12 @@ def test_empty_input_gets_no_keys(spark):
 
 
 def test_lookup_latest_and_all_versions(spark):
-    dim = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (3, 10, "c"), (4, 11, "d")], "key long, id long, name string")
+    # The version with key 5 was added late and closed before the newest one starts.
+    rows = [(1, 10, "a", 1), (2, 10, "b", 3), (3, 10, "c", 4), (4, 11, "d", 1), (5, 10, "e", 2)]
+    dim = spark.createDataFrame(rows, "key long, id long, name string, StartDate int")
     lines = spark.createDataFrame([(100, 10), (101, 11), (102, None), (103, 99)], "order_id long, pid long")
     latest = lookup_surrogate_key(lines, dim, SPEC, ["pid"], "latest").collect()
     assert sorted((r.order_id, r.key) for r in latest) == [(100, 3), (101, 4)]
     every = lookup_surrogate_key(lines, dim, SPEC, ["pid"], "all").collect()
-    assert sorted((r.order_id, r.key) for r in every) == [(100, 1), (100, 2), (100, 3), (101, 4)]
+    assert sorted((r.order_id, r.key) for r in every) == [(100, 1), (100, 2), (100, 3), (100, 5), (101, 4)]
     assert key_versions(dim, SPEC).count() == 2

@@ -68,11 +68,11 @@ def test_replayed_facts_and_last_merge(spark, tables):
     after = Counter(tuple(r) for r in wh.read("FactOrders").collect())
     exp = model.fact_source(src, dates[-1], model.replay(src, "products"), model.replay(src, "customers"))
     assert after == exp
-    acts = Counter(r.action for r in load.actions.collect())
+    acts = Counter(r.action for r in load.actions().collect())
     assert acts == model.merge(before, exp)
     rerun = IncrementalLoad(wh, sources, dates[-1])
     rerun.execute()
-    assert Counter(r.action for r in rerun.actions.collect()) == Counter({"unchanged": sum(exp.values())})
+    assert Counter(r.action for r in rerun.actions().collect()) == Counter({"unchanged": sum(exp.values())})
     assert Counter(tuple(r) for r in wh.read("FactOrders").collect()) == exp
 
 
