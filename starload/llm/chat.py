@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.arrays import fold_lists, with_parts
+
 TURN, TEXT, PART, END = "<|turn|>", "<|text|>", "<|part|>", "<|end|>"
 
 
@@ -52,7 +54,7 @@ def format_conversations(rows: DataFrame, key: str = "conv_id") -> DataFrame:
         F.array().cast("array<string>").alias("out"), F.lit(None).cast("string").alias("role"), F.lit(0).alias("at"),
         F.array().cast("array<struct<start:int,end:int>>").alias("loss"),
     )
-    built = sorted_turns.select(key, F.aggregate("turns", first, add).alias("built"))
+    built = sorted_turns.select(key, fold_lists(F.col("turns"), first, ["out", "role", "at", "loss"], ["out", "loss"], add).alias("built"))
     return built.select(key, F.concat(F.array_join("built.out", ""), F.lit(END)).alias("formatted"), F.col("built.loss").alias("loss"))
 
 
@@ -65,7 +67,7 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
         role = unescape(halves[0])
         return F.transform(F.split(halves[1], r"<\|part\|>"), lambda t: F.struct(role.alias("role"), unescape(t).alias("text")))
 
-    under = F.transform("loss", lambda s: unescape(F.substring(F.col("formatted"), s["start"] + 1, s["end"] - s["start"])))
+    under = with_parts(F.col("formatted"), lambda part: F.transform("loss", lambda s: unescape(part(s["start"], s["end"] - s["start"]))))
     return formatted.withColumn("turns", F.flatten(F.transform(frames, turns))).withColumn("loss_text", F.array_join(under, ""))
 
 

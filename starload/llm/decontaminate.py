@@ -4,8 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders, o
 words lose case and marks.  A capitalised word that opens a sentence may be a name or not,
 so it is read both ways.  Windows of five template words are hashed and joined with
 those of the benchmark.  A run of matching windows counts only if its slots are
-consistent: wherever the question repeats a value, the document must repeat one too,
-and different values stay different.  A document is contaminated by an item if at
+consistent: wherever the question repeats a name or unit, the document must repeat one too,
+and different values stay different.  Equal numbers may become different ones.  A document is contaminated by an item if at
 least 80% of the item's windows are found that way.
 
 The benchmark is the query set: it is broadcast in blocks of bounded size, and every
@@ -37,6 +37,11 @@ UNITS = set(
     "weeks month months year years mph kmh c f k celsius fahrenheit kelvin percent usd eur gbp dollar dollars euro euros "
     "cent cents w kw watt watts v volt volts hz khz mhz ghz kb mb gb tb".split()
 )
+#: Number words that count as numbers.
+NUMBER_WORDS = set(
+    "two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety".split()
+)
 _NUMBER = re.compile(r"\d+(?:[.,:/]\d+)*")
 _GLUED = re.compile(r"(?<=\d)(?=[^\W\d_])")  # between a number and its unit
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -64,7 +69,7 @@ class _Codes(dict):
         core = _EDGES.sub("", word)
         value = _hash(core.lower()) if core else 0
         start = inside = value
-        if _NUMBER.fullmatch(core):
+        if _NUMBER.fullmatch(core) or core.lower() in NUMBER_WORDS:
             start = inside = _KINDS["number"]
         elif core.lower() in UNITS and len(core) > 1:
             start = inside = _KINDS["unit"]
@@ -157,10 +162,20 @@ class Benchmark:
             self.tables[size] = flat[order], item[order], place[order]
             self._seen[size] = np.zeros(1 << 22, bool)  # a quick look by the hash's upper bits
             self._seen[size][flat >> np.uint64(42)] = True
+        self._words = np.zeros(1 << 22, bool)  # the same for single words
+        for _, *readings, _ in self.items:
+            for words in readings:
+                self._words[words >> np.uint64(42)] = True
 
     def matches(self, templates: np.ndarray, others: np.ndarray, values: np.ndarray) -> list[tuple[int, float]]:
         """Items contained in a text, each with the share of its windows that was found."""
         found = []
+        # A second reading that no item has can match nothing, so it needs no windows.
+        second = np.flatnonzero(others != templates)
+        second = second[self._words[others[second] >> np.uint64(42)]]
+        likely = templates.copy()
+        likely[second] = others[second]
+        others = likely
         for size, (hashes, items, places) in self.tables.items():
             own, window = _readings(templates, others, size)
             at = np.flatnonzero(self._seen[size][own >> np.uint64(42)])
@@ -190,8 +205,10 @@ class Benchmark:
         for run in np.split(order, np.flatnonzero(np.diff(shift[order])) + 1):
             covered = np.unique(places[run][:, None] + np.arange(size))
             slots = covered[np.isin(item_templates[covered], list(_KINDS.values()))]
-            pairs = set(zip(item_values[slots].tolist(), values[slots + shift[run[0]]].tolist()))
-            if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
+            own, there = item_values[slots], values[slots + shift[run[0]]]
+            lasting = item_templates[slots] != _KINDS["number"]
+            pairs, names = set(zip(own.tolist(), there.tolist())), set(zip(own[lasting].tolist(), there[lasting].tolist()))
+            if len({b for _, b in pairs}) == len(pairs) and len({a for a, _ in names}) == len(names):
                 good.update(places[run].tolist())
         return len(good)
 

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.llm.arrays import fold_lists, with_parts
 from starload.llm.staging import free_name, read_table, stage, text_of
 
 DISCLOSURE = 0.8  # share of a value's information content that a word may reveal
@@ -44,7 +45,7 @@ def _matches(text: Column, pattern: str | Column, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["found"], span.cast(_SPANS)).alias("found"))
 
     first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-    return F.filter(F.aggregate(both, first, add, lambda s: s["found"]), lambda s: s["value"].isNotNull())
+    return F.filter(fold_lists(both, first, ["at", "found"], ["found"], add)["found"], lambda s: s["value"].isNotNull())
 
 
 def _digits(value: Column) -> Column:
@@ -89,11 +90,11 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _context(text: Column, span: Column) -> Column:
-    """A hash of the whole words near a span."""
+def _context(part: Callable[[Column, Column], Column], span: Column) -> Column:
+    """A hash of the whole words near a span; ``part`` cuts a piece out of its text."""
     begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    before = F.substring(text, begin + 1, span["start"] - begin)
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
+    before = part(begin, span["start"] - begin)
+    after = part(span["end"], F.lit(CONTEXT))
     words = lambda part, pattern: F.regexp_extract_all(F.lower(part), F.lit(pattern), F.lit(0))
     return F.xxhash64(words(before, r"(?<=\P{L})\p{L}{3,}"), words(after, r"(?<!\p{L})\p{L}{3,}(?=\P{L})"))
 
@@ -112,7 +113,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     body = text_of(text)
     ids = [F.xxhash64(F.lit(i), F.col(key), body).alias(f"id{i}") for i in (1, 2)]
     spans = docs.select(F.col(key).alias("key"), *ids, body.alias("body"), personal_spans(body).alias("base"))
-    near = F.transform("base", lambda s: F.struct(F.lower(s["value"]).alias("value"), _context(F.col("body"), s).alias("context")))
+    near = with_parts(F.col("body"), lambda part: F.transform(
+        "base", lambda s: F.struct(F.lower(s["value"]).alias("value"), _context(part, s).alias("context"))))
     words = F.when(F.size("base") > 0, _words(F.col("body")))
     rows = stage(spans.select("key", "id1", "id2", "base", near.alias("near"), words.alias("words")), "personal-spans")
 

@@ -140,14 +140,21 @@ def keep_first_of_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Null keys come last; of rows with equal keys any one stays.
     """
-    fp, row = free_name(docs, "_fp"), free_name(docs, "_row")
-    rows = stage(with_fingerprints(docs, text, fp, shingle).withColumn(row, F.monotonically_increasing_id()), "fingerprints")
-    order = F.struct(F.col(key).isNull(), F.col(key), F.col(row))
+    fp, name = free_name(docs, "_fp"), [free_name(docs, f"_name{i}") for i in (1, 2)]
+    named = docs.withColumns({n: F.xxhash64(F.lit(i), F.col(key), text_of(text)) for i, n in enumerate(name)})
+    rows = stage(with_fingerprints(named.select(key, text, *name), text, fp, shingle, keep_text=False), "fingerprints")
+    order = F.struct(F.col(key).isNull(), F.col(key), *name)
     per_print = stage(rows.groupBy(F.col(fp).alias("_print")).agg(F.min(order).alias("_first")), "distinct-fingerprints")
     linked = link_fingerprints(per_print.select("_print"), max_bits)
     groups = per_print.join(linked, F.col("_print") == F.col("node"), "left")
-    winners = groups.groupBy(F.coalesce("component", "_print")).agg(F.min("_first").alias("_first")).select(F.col("_first").getField(row).alias(row))
-    return rows.join(stage(winners, "simhash-kept"), row, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    first = groups.groupBy(F.coalesce("component", "_print")).agg(F.min("_first").alias("_first"))
+    copies = rows.groupBy(*name).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = stage(first.select(*[F.col("_first").getField(n).alias(n) for n in name]).join(copies, name), "simhash-kept")
+    out = named.join(kept.where("_copies = 1"), name, "left_semi")
+    repeated = kept.where("_copies > 1")
+    if not repeated.isEmpty():  # equal key and text: one of them stays
+        out = out.unionByName(named.join(repeated, name, "left_semi").dropDuplicates(name))
+    return out.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

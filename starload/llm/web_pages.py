@@ -32,7 +32,9 @@ LEAST_SHARE = 0.1  # share of a host's pages that a container needs to be part o
 LABEL = 12  # shorter repeated blocks are labels, and stay where their container has text of its own
 TRUSTED = 0.2  # marks are believed if they leave this share of the host's own text
 #: Elements whose content is never text of the page.
-SILENT = "script style noscript template title iframe object svg canvas head textarea select option button".split()
+SILENT = "script style noscript template title iframe object svg canvas textarea select option button".split()
+#: Elements that stand in a page's head; any other one ends it, as its end tag may be left out.
+HEAD = set("head title base link meta style script noscript template".split())
 #: Elements that frame the text.
 FRAMES = "nav header footer aside form dialog menu".split()
 #: Elements that structure a page; only these are template tokens.
@@ -48,7 +50,9 @@ BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Possessive, and without "<" outside quotes, so that broken tags take linear time.
+HEADINGS = {f"h{i}" for i in range(1, 7)}
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^<>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^\"'<>]++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SILENT_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in SILENT}
 _STRUCTURE, _SILENT, _FRAMES = set(CONTAINERS), set(SILENT), set(FRAMES)
@@ -60,6 +64,7 @@ class Block(NamedTuple):
     path: str  # containers from the root down
     frame: str  # path of the innermost container that is marked as a frame part, or empty
     text: str | None
+    heading: bool = False
 
 
 def blocks(html: str) -> Iterator[Block]:
@@ -70,26 +75,34 @@ def blocks(html: str) -> Iterator[Block]:
     """
     stack: list[tuple[str, str, str, bool]] = []  # tag, path, marked frame part, frame element
     path, frame, hidden = "", "", False
-    at, pieces = 0, []
+    at, pieces, in_head = 0, [], False
+    unclosed: set[str] = set()  # silent elements without a further end tag
     while True:
         found = _TOKEN.search(html, at)
-        if not hidden:
+        if not hidden and not in_head:
             pieces.append(html[at : found.start() if found else len(html)])
         tag = (found[2] or "").lower() if found else ""
         if not found or tag in BLOCKS:
             text = " ".join(unescape("".join(pieces)).split())
             pieces = []
             if text:
-                yield Block(path, frame, text)
+                yield Block(path, frame, text, bool(found and found[1]) and tag in HEADINGS)
         if not found:
             return
         at = found.end()
+        if tag:
+            in_head = tag in HEAD and (in_head or tag == "head") and not (tag == "head" and found[1])
         if tag == "br":
             pieces.append(" ")
         if tag in _SILENT:
-            if not found[1] and not found[3].endswith("/"):
+            if not found[1] and not found[3].endswith("/") and tag not in unclosed:
                 end = _SILENT_END[tag].search(html, at)
-                at = end.end() if end else len(html)
+                if end:
+                    at = end.end()
+                elif tag in ("script", "style"):  # code up to the end
+                    at = len(html)
+                else:
+                    unclosed.add(tag)
             continue
         if tag not in _STRUCTURE:
             continue
@@ -187,6 +200,7 @@ def _is_named(path: str) -> bool:
 def main_text(html: str, main: str | None, template: list[int] | None) -> str:
     """A page's own text blocks, one to a line, without frame parts and the blocks of the host's template.
 
+    A heading that all pages have stays if the page's own text follows it.
     If ``main`` is an article or main element, only its text counts.  A page that lacks ``main`` is judged by itself.
     """
     page = list(blocks(html))
@@ -194,7 +208,19 @@ def main_text(html: str, main: str | None, template: list[int] | None) -> str:
         main = deduce(page_tokens(page))[0]
     known, around = set(template or []), set(_upwards(main))
     inside = lambda path: not _is_named(main) or path == main or path.startswith(main + "/")
-    return "\n".join(b.text for b in page if b.text and b.frame in around and inside(b.path) and not (known and _text_id(b) in known))
+    kept: list[str] = []
+    headings: list[str] = []  # of the template, in case that the page's own text follows
+    for block in page:
+        if not block.text or block.frame not in around or not inside(block.path):
+            continue
+        if not known or _text_id(block) not in known:
+            kept += [*headings, block.text]
+            headings = []
+        elif block.heading:
+            headings.append(block.text)
+        else:
+            headings = []
+    return "\n".join(kept)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

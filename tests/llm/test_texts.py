@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions and exact round trips, on small odd tables."""
 
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starload.llm import bpe, chat, decontaminate, lines, privacy, simhash, token_files, toxicity, web_pages
 from starload.llm.staging import tokenizer_file
@@ -255,3 +257,56 @@ def test_threshold_has_the_highest_f1():
     # Log odds in steps: weighted by all rows, the many clean ones at 10 are not worth the few toxic ones there.
     threshold = toxicity.best_threshold({40: (0, 50), 10: (1000, 5), -40: (9000, 0)})
     assert np.log(threshold / (1 - threshold)) * toxicity.SCORE_STEPS == pytest.approx(25.5)
+
+
+def test_pages_without_optional_end_tags_keep_their_text(spark):
+    pages = ["<html><head><title>T</title><meta charset=utf-8><body><p>first text", "<head><link rel=x><p>second text", "<title>T</title><select><option>A<option>B</select><button>x<p>third text"]
+    found = web_pages.extract_main_text(spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {0: "first text", 1: "second text", 2: "x\nthird text"}
+
+
+def test_headings_before_own_text_stay(spark):
+    page = "<article><h1>Introduction</h1><p>Own words of page {0}, long enough</p><h2>Further reading</h2><p>Our shop is closed on Monday</p></article>"
+    rows = [(i, "https://h.example/", page.format("abcdef"[i] * 9)) for i in range(6)]
+    found = web_pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {f"Introduction\nOwn words of page {c * 9}, long enough" for c in "abcdef"}
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a x='", "<button>", "<!x ", "<option>a", "<div class='ad'"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.perf_counter()
+    list(web_pages.blocks(piece * (300_000 // len(piece))))
+    assert time.perf_counter() - start < 10
+
+
+def test_changed_numbers_and_number_words_are_found(spark):
+    # Made-up questions.
+    item = "Peter had 4 red apples and 4 green apples in the old basket. How many apples did Peter have in the basket?"
+    docs = ["Peter had 7 red apples and 9 green apples in the old basket. How many apples did Peter have in the basket?",
+            "Peter had four red apples and 5 green apples in the old basket. How many apples did Peter have in the basket?",
+            "Peter had some red apples. Nobody knows how many apples there were."]
+    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = decontaminate.contaminated_documents(rows, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1]
+
+
+def test_many_matches_and_turns_in_one_row(spark):
+    # Made-up addresses and turns: both rows took minutes when time grew with the square of their number.
+    text = " ".join(f"10.0.{i // 250}.{i % 250}" for i in range(40_000))
+    start = time.perf_counter()
+    spans = privacy.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().base
+    assert len(spans) == 40_000 and all(text[s.start : s.end].count(".") == 3 for s in spans[::997])
+    turns = spark.range(40_000).selectExpr("1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "string(id) AS text")
+    read = chat.read_conversations(chat.format_conversations(turns)).first()
+    assert [t.text for t in read.turns] == [str(i) for i in range(40_000)]
+    assert read.loss_text == "".join(str(i) for i in range(1, 40_000, 2))
+    assert time.perf_counter() - start < 120
+
+
+def test_one_document_of_each_group_stays(spark):
+    words = " ".join(f"word{i}" for i in range(300))
+    rows = [(5, words), (2, words), (2, words), (None, words), (7, "other text here"), (7, "other text here"), (None, ""), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_fp", F.lit(1))
+    kept = simhash.keep_first_of_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, words, 1), (7, "other text here", 1), (8, None, 1)], key=str)
