@@ -15,13 +15,14 @@ block is joined with all documents where they lie.  Nothing is shuffled.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starload.llm.staging import free_name, read_table, text_of
 from starload.llm.words import slices
@@ -52,7 +53,7 @@ _CHOSEN = ((_ALL[:, None] >> np.arange(WINDOW)) & 1).astype(np.uint64) * _MULTIP
 
 
 def _hash(word: str) -> int:
-    return int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
+    return xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
 
 
 _KINDS = {kind: _hash(f"<{kind}>") for kind in ("number", "name", "unit")}
@@ -63,23 +64,30 @@ class _Codes(dict):
 
     def __init__(self) -> None:
         super().__init__()
-        self.facts = np.zeros((1024, 5), np.uint64)
+        self._facts = array("Q")
+
+    def facts(self, codes: np.ndarray) -> np.ndarray:
+        return np.frombuffer(self._facts, np.uint64).reshape(-1, 5)[codes] if len(codes) else np.zeros((0, 5), np.uint64)
 
     def __missing__(self, word: str) -> int:
-        core = _EDGES.sub("", word)
-        value = _hash(core.lower()) if core else 0
-        start = inside = value
-        if _NUMBER.fullmatch(core) or core.lower() in NUMBER_WORDS:
-            start = inside = _KINDS["number"]
-        elif core.lower() in UNITS and len(core) > 1:
-            start = inside = _KINDS["unit"]
-        elif len(core) > 1 and core[0].isupper() and core[1:].islower():
-            inside = _KINDS["name"]
-        counted = _KINDS["unit"] if core.lower() in UNITS else inside
+        mark = not word[-1].isalnum()
+        core = word[:-1] if mark else word
+        letters = core.isalpha()
+        if not letters:
+            core = _EDGES.sub("", word)
+        plain = core if core.islower() else core.lower()
+        value = _hash(plain) if core else 0
+        start = inside = counted = value
+        if plain in NUMBER_WORDS or (not letters and _NUMBER.fullmatch(core)):
+            start = inside = counted = _KINDS["number"]
+        elif plain in UNITS:
+            counted = _KINDS["unit"]
+            if len(core) > 1:
+                start = inside = counted
+        elif plain is not core and len(core) > 1 and core[0].isupper() and core[1:].islower():
+            inside = counted = _KINDS["name"]
         number = len(self)
-        if number == len(self.facts):
-            self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)])
-        self.facts[number] = value, start, inside, counted, (word[-1] in ".!?:") + 2 * bool(_GLUED.search(word))
+        self._facts.extend((value, start, inside, counted, (mark and word[-1] in ".!?:") + 2 * (not letters and bool(_GLUED.search(word)))))
         self[word] = number
         return number
 
@@ -101,12 +109,12 @@ class Templates:
                 self._known = _Codes()
             words = part.split()
             codes = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-            if (self._known.facts[codes, 4] > 1).any():  # a number with its unit: two words
+            if (self._known.facts(codes)[:, 4] > 1).any():  # a number with its unit: two words
                 words = _GLUED.sub(" ", part).split()
                 codes = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
             if not len(codes):
                 continue
-            value, start, inside, counted, flags = self._known.facts[codes].T
+            value, start, inside, counted, flags = self._known.facts(codes).T
             ends = flags % 2 > 0
             first = np.concatenate([[ended], ends[:-1]])
             numbers = (inside == _KINDS["number"]) & ~ends

@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 
 SLICE_CHARS = 1_000_000  # a longer text is worked on in slices, cut at a space
-LINE_WORDS = 50  # plain words that are encoded together
+LINE_WORDS = 250  # plain words that are encoded together
 
 
 def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
@@ -61,30 +61,32 @@ class WordEncoder:
 
     def learn(self, words: Iterable[str]) -> None:
         """Make sure that ``known`` holds the ids of ``words`` as little-endian 32-bit bytes."""
-        words = set(words)
+        words = words if isinstance(words, set) else set(words)
         if len(self.known) + len(words) > self._remember:
             self.forget()
         new = words.difference(self.known)
-        plain: set[str] = set()
-        parts: dict[str, tuple[str, str]] = {}
-        other: set[str] = set()
+        # The vocabulary ignores case.  Other scripts keep theirs here, as lower-casing can change their letters' number.
+        plain = lambda w: w.lower() if w.isascii() else w
+        letters, cores, ends, other = [], {}, {}, set()
         for word in new:
-            core, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            if core.isalpha():
-                core = core.lower() if core.isascii() else core
-                parts[word] = core, mark
-                if core not in self.known:
-                    plain.add(core)
-                if mark and mark not in self.known:
-                    other.add(mark)
+            if word.isalpha():
+                if word.islower() or not word.isascii():
+                    letters.append(word)
+                else:
+                    cores[word] = word.lower()
+            elif word[-1] in ".," and word[:-1].isalpha():
+                ends[word] = plain(word[:-1])
             else:
                 other.add(word)
-        other |= self._learn_plain(sorted(plain))
-        rest = sorted(other)
+        other.update({w[-1] for w in ends}.difference(self.known))
+        letters += {*cores.values(), *ends.values()}.difference(self.known, new)
+        rest = list(other | self._learn_plain(letters))
         for word, code in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = np.array(code.ids, "<u4").tobytes()
-        for word, (core, mark) in parts.items():
-            self.known[word] = self.known[core] + self.known[mark]
+        for word, core in cores.items():
+            self.known[word] = self.known[core]
+        for word, core in ends.items():
+            self.known[word] = self.known[core] + self.known[word[-1]]
 
     def _learn_plain(self, words: list[str]) -> set[str]:
         """Encode words of letters only, many to a line; returns those that need a call of their own."""
