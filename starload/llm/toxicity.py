@@ -196,12 +196,17 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) -> Toxic
 def best_threshold(counts: dict[int, tuple[int, int]]) -> float:
     """The threshold with the highest F1, halfway between the scores around it.
 
-    ``counts`` has the clean and the toxic rows of every step of log odds.
+    ``counts`` has the clean and the toxic rows of every step of log odds.  At least half of the rows above
+    a threshold must be toxic.  If the scores tell too little for that, it is 2 and nothing is rejected.
     """
     steps = sorted(counts, reverse=True)
     clean, toxic = np.array([counts[s] for s in steps]).T
     hits = np.cumsum(toxic)
-    cut = int(np.argmax(2 * hits / (np.cumsum(clean + toxic) + toxic.sum())))
+    chosen = np.cumsum(clean + toxic)
+    f1 = np.where(2 * hits >= chosen, 2 * hits / (chosen + toxic.sum()), 0)
+    cut = int(np.argmax(f1))
+    if not f1[cut]:
+        return 2.0
     low = steps[cut + 1] + 1 if cut + 1 < len(steps) else steps[cut]
     return float(1 / (1 + np.exp(-(steps[cut] + low) / 2 / SCORE_STEPS)))
 

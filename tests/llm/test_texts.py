@@ -310,3 +310,7 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.keep_first_of_group(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, words, 1), (7, "other text here", 1), (8, None, 1)], key=str)
+
+
+def test_scores_that_tell_nothing_reject_nothing():
+    assert toxicity.best_threshold({0: (76, 8)}) == 2.0
