@@ -8,7 +8,9 @@ names the earlier copy at once, so no global sort is needed.  Only runs that occ
 are doubled again, and the rounds end with the longest repeated run.
 
 Where the following lines repeat the same earlier copy, their runs join to one maximal
-repeated run.  Everything is DataFrame functions.
+repeated run.  Short lines can belong to a run of any length whose parts were first seen in
+different places.  Such a run is named by two ranks, of the longest doubled run that starts
+it and the one that ends it, which may overlap.  Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -53,21 +55,24 @@ def _ranked(runs: DataFrame, halves: list[str]) -> DataFrame:
     return stage(runs.join(repeated, halves).select("at", "start", "end", "line_words", "words", "rank"), "line-runs")
 
 
-def repeated_runs(lines: DataFrame) -> DataFrame:
-    """Maximal runs of lines that occur earlier: ``start`` of the document, ``low``, ``high`` and ``words``."""
+def doubled_runs(lines: DataFrame) -> DataFrame:
+    """Runs of 1, 2, 4, ... lines (``size``) that occur twice or more, with the ``rank`` that equal runs share."""
     size = 1
     runs = _ranked(lines.withColumn("line_words", F.col("words")), ["a", "b"])
-    levels = None
+    levels = runs.withColumn("size", F.lit(size).cast("long"))
     while not runs.isEmpty():
-        level = runs.where("rank < at").withColumn("size", F.lit(size).cast("long"))
-        levels = level if levels is None else levels.unionByName(level)
         next_half = Window.partitionBy("start").orderBy("at").rangeBetween(size, size)
         pairs = runs.withColumn("after", F.max("rank").over(next_half)).withColumn("more", F.max("words").over(next_half))
         doubled = pairs.where("after is not null").withColumn("words", F.col("words") + F.col("more"))
         runs = _ranked(doubled.withColumnRenamed("rank", "before"), ["before", "after"])
         size *= 2
-    if levels is None:
-        levels = runs.withColumn("size", F.lit(size).cast("long"))
+        levels = levels.unionByName(runs.withColumn("size", F.lit(size).cast("long")))
+    return levels
+
+
+def repeated_runs(levels: DataFrame) -> DataFrame:
+    """Maximal runs of lines that follow one earlier copy: ``start`` of the document, ``low``, ``high`` and ``words``."""
+    levels = levels.where("rank < at")
     longest = levels.groupBy("start", "at").agg(F.max_by(F.struct("rank", "size", "words", "line_words"), "size").alias("run")).select("start", "at", "run.*")
     in_doc = Window.partitionBy("start").orderBy("at")
     goes_on = (F.lag("at").over(in_doc) == F.col("at") - 1) & (F.lag("rank").over(in_doc) == F.col("rank") - 1)
@@ -79,6 +84,36 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_short_lines(levels: DataFrame, min_words: int) -> DataFrame:
+    """Runs of several lines that just reach ``min_words`` and occur earlier: ``start``, ``low`` and ``high``.
+
+    For every line these are the shortest run that ends with it and the shortest that starts with it.
+    Every repeated run of ``min_words`` or more is made up of such runs and of lines that are long enough alone.
+    """
+    in_doc = Window.partitionBy("start").orderBy("at")
+    lines = levels.where("size = 1").select("start", "at", F.least("line_words", F.lit(min_words)).cast("long").alias("n"))
+    lines = lines.withColumn("block", F.col("at") - F.row_number().over(in_doc))  # lines without a gap between them
+    block = Window.partitionBy("start", "block")
+    upto = F.sum("n").over(block.orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    lines = lines.select("*", upto.alias("upto"), F.sum("n").over(block).alias("all"), F.min("at").over(block).alias("first"), F.max("at").over(block).alias("last"))
+    lines = lines.withColumn("before", F.col("upto") - F.col("n"))
+    # A line counts at most min_words, so the other end of a shortest run lies within twice that many words.
+    left = F.max("at").over(block.orderBy("upto").rangeBetween(1 - 2 * min_words, -min_words))
+    right = F.min("at").over(block.orderBy("before").rangeBetween(min_words, 2 * min_words - 1))
+    ending = F.when(F.col("upto") >= min_words, F.struct(F.coalesce(left + 1, "first").alias("low"), (F.col("at") + 1).alias("high")))
+    starting = F.when(F.col("all") - F.col("before") >= min_words, F.struct(F.col("at").alias("low"), F.coalesce(right, F.col("last") + 1).alias("high")))
+    runs = lines.select("start", ending.alias("ending"), starting.alias("starting")).select("start", F.explode(F.array("ending", "starting")).alias("run"))
+    length = F.col("high") - F.col("low")
+    runs = runs.select("start", "run.*").where(length > 1).withColumn("length", length)
+    runs = runs.withColumn("size", F.pow(F.lit(2), F.length(F.bin("length")) - 1).cast("long")).withColumn("second", F.col("high") - F.col("size"))
+    heads = levels.select("size", F.col("at").alias("low"), F.col("rank").alias("head"))
+    tails = levels.select("size", F.col("at").alias("second"), F.col("rank").alias("tail"))
+    named = stage(runs.join(heads, ["size", "low"]).join(tails, ["size", "second"]), "short-line-runs")
+    names = ["length", "head", "tail"]
+    seen = named.groupBy(*names).agg(F.min("low").alias("copy"), F.max("low").alias("latest")).where("copy < latest").drop("latest")
+    return named.join(stage(seen, "short-line-copies"), names).where("copy < low").select("start", "low", "high")
+
+
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, removed: str | None = None) -> DataFrame:
     """``docs`` with ``text`` freed of line runs that occurred before, in the same or an earlier document.
 
@@ -88,7 +123,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     the same text.  ``removed`` names a column for the number of deleted lines.
     """
     lines = _numbered_lines(docs, key, text)
-    cuts = repeated_runs(lines).where(F.col("words") >= min_words)
+    levels = doubled_runs(lines)
+    cuts = repeated_runs(levels).where(F.col("words") >= min_words).select("start", "low", "high")
+    cuts = stage(cuts.unionByName(repeated_short_lines(levels, min_words)).distinct(), "line-cuts")
     earlier = Window.partitionBy("start").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
     gaps = cuts.select("start", "high", F.coalesce(F.max("high").over(earlier), F.col("start")).alias("from"), F.col("low").alias("to"))
     gap = F.when(F.col("to") > F.col("from"), F.struct((F.col("from") - F.col("start")).alias("skip"), (F.col("to") - F.col("from")).alias("n")))

@@ -93,6 +93,32 @@ def test_short_lines_go_only_within_a_longer_run(spark):
     assert [r.text for r in found.collect()] == ["a b\nc d\ne f", "x\ny", "q\na b\nr", None]
 
 
+def _without_seen_short_lines(texts, least=5):
+    """Every line goes that lies in a run of ``least`` words or more of which an earlier copy exists."""
+    docs, seen, out = [t.split("\n") for t in texts], set(), []
+    for doc in docs:
+        gone = set()
+        for low in range(len(doc)):
+            for high in range(low + 1, len(doc) + 1):
+                run = tuple(doc[low:high])
+                if sum(len(x.split()) for x in run) >= least and run in seen:
+                    gone |= set(range(low, high))
+            seen |= {tuple(doc[low:high]) for high in range(low + 1, len(doc) + 1)}
+        out.append("\n".join(x for i, x in enumerate(doc) if i not in gone))
+    return out
+
+
+def test_runs_of_short_lines_go_wherever_their_parts_were_first_seen(spark):
+    rng = np.random.default_rng(8)
+    pieces = ["", "a", "b", "c d", "e f", "g h i", "j k l m", "n o p q r s"]
+    texts = ["a a\nb b", "b b\nc c", "x\na a\nb b\nc c", "y\na a\nb b\nc c\nz"]
+    texts += ["\n".join(rng.choice(pieces, rng.integers(1, 14))) for _ in range(60)]
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    expected = _without_seen_short_lines(texts)
+    assert expected[3] == "y\nz"
+    assert [r.text for r in found.collect()] == expected
+
+
 @pytest.mark.parametrize("line", ["这一行没有空格但是在许多文件里重复出现", "one\ttwo\tthree\tfour\tfive", "x" * 200])
 def test_long_lines_without_blanks_go(spark, line):
     rows = [(1, f"a\n{line}"), (2, f"b\n{line}\nc")]
