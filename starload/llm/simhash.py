@@ -1,26 +1,25 @@
 """Near-duplicate documents by 64-bit SimHash fingerprints.
 
-Fingerprints within a few bits of each other are linked.  Each fingerprint gets a table
-of its bit distances to fixed reference fingerprints (pivots).  Two fingerprints whose
-distances to any pivot differ by more than the limit cannot be within the limit, so
-such pairs are dropped before the exact comparison.
-
-Candidates share whole 16-bit quarters: two differing bits leave at least two of the
-four quarters equal.  A bucket with more than ``BUCKET`` fingerprints is not paired
-up.  Its members are joined through every fingerprint one bit away from them instead:
-two fingerprints within two bits always have such a neighbour in common, and
-no neighbour has more than 65 members.  Both ways find the same links.
+Fingerprints within a few bits of each other are linked.  Each fingerprint gets a table of its bit
+distances to fixed reference fingerprints (pivots), and only these tables choose the pairs.  A pivot
+has bits in one 16-bit quarter only, so its distance, less that to the pivot without bits, depends on that quarter
+alone.  Two differing bits leave the distances of at least two quarters as they are: candidates agree in
+those.  Of the candidates, pairs whose distances to any pivot differ by more than the limit cannot
+be within it, and are dropped before the exact comparison.
+
+A bucket with more than ``BUCKET`` fingerprints is not paired up.  Its members are joined through
+every fingerprint one bit away from them instead: two fingerprints within two bits always have such a
+neighbour in common, and no neighbour has more than 65 members.  Both ways find the same links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -28,12 +27,11 @@ from starload.llm.components import connected_components
 from starload.llm.staging import free_name, read_table, stage, text_of
 
 BUCKET = 64  # largest number of fingerprints in a bucket that are compared pair by pair
-MAX_BITS = 2  # the quarter keys and the one-bit neighbours are complete up to this distance
+MAX_BITS = 2  # the buckets and the one-bit neighbours are complete up to this distance
 WORDS = 200_000  # words of a text that are hashed at a time
-QUARTERS = [0xFFFF << (16 * i) for i in range(4)]
-#: Reference fingerprints: alternating runs of 1, 2, 4, 8 and 16 set bits, and mixtures of them.
-PIVOTS = [0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F, 0x00FF00FF00FF00FF, 0x0000FFFF0000FFFF,
-          0x6666666666666666, 0x5A5A5A5A5A5A5A5A, 0x0FF00FF00FF00FF0, 0x00FFFF0000FFFF00, 0x6969696969696969]
+#: Reference patterns for a quarter.  The distances to all of them tell any two 16-bit values apart, which keeps
+#: buckets small; with other patterns there are other candidates, but the same links.
+PATTERNS = [0xD9C2, 0xA310, 0x82DA, 0x4511, 0x4ECE, 0x0A7E, 0x1343, 0x043C, 0x2CDF, 0xD032, 0xA640, 0xE9AA]
 
 
 def _signed(value: int) -> int:
@@ -82,7 +80,22 @@ def with_fingerprints(docs: DataFrame, text: str, name: str, shingle: int, keep_
     return rows.mapInArrow(add, StructType([*fields, StructField(name, LongType())]))
 
 
-def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def pivot_distances(fp: str, patterns: list[int] = PATTERNS) -> Column:
+    """Bit distances to the pivot without bits, then to every pattern in each quarter from the lowest on."""
+    pivots = [0, *(p << shift for shift in (0, 16, 32, 48) for p in patterns)]
+    return F.array(*(F.bit_count(F.col(fp).bitwiseXOR(F.lit(_signed(p)))).cast("byte") for p in pivots))
+
+
+def pivot_buckets(fingerprints: DataFrame, patterns: list[int] = PATTERNS) -> DataFrame:
+    """``fp`` with its six buckets, ``kind`` and ``at``: one for every two quarters, by their pivots' distances."""
+    table = fingerprints.select("fp", pivot_distances("fp", patterns).alias("far"))
+    n = len(patterns)
+    own = [F.transform(F.slice("far", 2 + n * i, n), lambda d: d - F.col("far")[0]) for i in range(4)]
+    keys = [F.struct(F.lit(i).alias("kind"), F.xxhash64(own[a], own[b]).alias("at")) for i, (a, b) in enumerate(combinations(range(4), 2))]
+    return table.select("fp", F.explode(F.array(*keys)).alias("key")).select("fp", "key.*")
+
+
+def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, patterns: list[int] = PATTERNS) -> DataFrame:
     """``node`` and ``component`` for every fingerprint with another one within ``max_bits``.
 
     ``fingerprints`` has one column of distinct signed longs.  Components are numbered by
@@ -90,19 +103,14 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
-    (column,) = fingerprints.columns
-    pivots = F.array(*(F.bit_count(F.col(column).bitwiseXOR(F.lit(_signed(p)))).cast("byte") for p in PIVOTS))
-    table = fingerprints.select(F.col(column).alias("fp"), pivots.alias("far"))
-    masks = [a | b for a, b in combinations(QUARTERS, 2)]
-    keys = F.array(*(F.struct(F.lit(i).alias("kind"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("bits")) for i, m in enumerate(masks)))
-    keyed = table.select("fp", "far", F.explode(keys).alias("key")).select("fp", "far", "key.*")
-    sizes = keyed.groupBy("kind", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stage(keyed.join(stage(sizes, "simhash-buckets"), ["kind", "bits"]), "simhash-shared")
-
-    small = shared.where(F.col("n") <= BUCKET)
-    other = small.select("kind", "bits", F.col("fp").alias("fp2"), F.col("far").alias("far2"))
-    near_pivots = reduce(lambda a, b: a & b, (F.abs(F.col("far")[i] - F.col("far2")[i]) <= max_bits for i in range(len(PIVOTS))))
-    pairs = small.join(other, ["kind", "bits"]).where((F.col("fp") < F.col("fp2")) & near_pivots)
+    keyed = pivot_buckets(fingerprints.toDF("fp"), patterns)
+    sizes = keyed.groupBy("kind", "at").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stage(keyed.join(stage(sizes, "simhash-buckets"), ["kind", "at"]), "simhash-shared")
+
+    small = shared.where(F.col("n") <= BUCKET).withColumn("far", pivot_distances("fp", patterns))
+    other = small.select("kind", "at", F.col("fp").alias("fp2"), F.col("far").alias("far2"))
+    near_pivots = F.forall(F.zip_with("far", "far2", lambda a, b: F.abs(a - b)), lambda gap: gap <= max_bits)
+    pairs = small.join(other, ["kind", "at"]).where((F.col("fp") < F.col("fp2")) & near_pivots)
     links = pairs.where(F.bit_count(F.col("fp").bitwiseXOR(F.col("fp2"))) <= max_bits).select("fp", "fp2")
 
     crowded = shared.where(F.col("n") > BUCKET).select("fp").distinct()

@@ -143,7 +143,27 @@ def test_fingerprints_link_as_brute_force_does(spark):
                 if ((a ^ b) & (2**64 - 1)).bit_count() <= 2 and root[b] < root[a]:
                     root[a], changed = root[b], True
     linked = {v: r for v, r in root.items() if list(root.values()).count(r) > 1}
-    assert {r.node: r.component for r in simhash.link_fingerprints(table).collect()} == linked
+    for patterns in (simhash.PATTERNS, [0x00FF, 0x0F0F]):  # few pivots: more candidates, the same links
+        assert {r.node: r.component for r in simhash.link_fingerprints(table, patterns=patterns).collect()} == linked
+
+
+def test_pivots_tell_fingerprints_apart(spark):
+    """With all patterns a bucket holds equal quarters only; with few of them others as well."""
+    rng = np.random.default_rng(5)
+    table = spark.createDataFrame([(int(v),) for v in rng.integers(-(2**62), 2**62, 3000)], "fp long")
+    largest = lambda patterns: simhash.pivot_buckets(table, patterns).groupBy("kind", "at").count().agg(F.max("count")).first()[0]
+    assert largest(simhash.PATTERNS) <= 3 < largest([0x00FF])
+
+
+def test_fingerprint_counts_bits_of_all_shingles():
+    from xxhash import xxh64_intdigest
+
+    text = "The cat\tsat on the CAT sat on the cat É É É"
+    words = ["the", "cat", "sat", "on", "the", "cat", "sat", "on", "the", "cat", "É", "É", "É"]
+    hashes = [xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in range(len(words) - 2)]
+    expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    assert simhash.fingerprint(text) == expected
+    assert simhash.fingerprint(" \n") == 0 and simhash.fingerprint("Two words") == xxh64_intdigest(b"two words", 42)
 
 
 def test_one_of_each_near_duplicate_group_stays(docs):
