@@ -26,3 +26,14 @@ def test_loadable_and_rejected_keys(spark):
     report = {(r.business_key, r.reason): r.rows
               for r in ex.quarantine_report({"product_extracts": df}).collect()}
     assert report == {("2", "conflicting_key"): 2, (None, "null_key"): 1}
+
+
+def test_stored_profile_equals_the_full_one_and_keeps_single_rows_in_place(spark, tmp_path):
+    rows = [(1, 1, 5), (1, 2, 6), (1, 2, 6), (2, 1, 7), (2, 1, 8), (2, 1, 8), (3, None, 1), (3, None, 1), (3, None, 2), (None, 4, 3)]
+    df, keys = spark.createDataFrame(rows, "a int, b int, n int"), ("a", "b")
+    stored = ex.stored_key_profile(df, keys, str(tmp_path))
+    full = ex.key_profile(df, keys)
+    plain = lambda p: sorted(((r.a, r.b, r[ex.VARIANTS], r[ex.ROWS], r.n if r[ex.VARIANTS] == 1 else None) for r in p.collect()), key=str)
+    assert plain(stored) == plain(full)
+    written = spark.read.parquet(f"{tmp_path}/profile")
+    assert sorted(((r.a, r.b) for r in written.collect()), key=str) == [(1, 2), (2, 1), (3, None), (None, 4)]
