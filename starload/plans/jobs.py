@@ -560,8 +560,7 @@ def incremental_load_rerun_noop(spark: SparkSession, source_dir: str, extract_da
     rows = []
     for t in wh.schemas:
         after = wh.read(t)
-        changed = before[t].exceptAll(after).count() + after.exceptAll(before[t]).count()
-        rows.append((t, changed, after.count()))
+        rows.append((t, mg.rows_changed(before[t], after), after.count()))
     return spark.createDataFrame(rows, "table_name string, rows_changed bigint, rows bigint")
 
 

@@ -1,6 +1,7 @@
 """Three-way merge on small made-up fact rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload.operators import merge as mg
 
@@ -43,3 +44,21 @@ def test_one_source_row_updates_every_target_row_of_its_order(spark):
     s = spark.createDataFrame([(20, 3, 9)], SCHEMA)
     rows = mg.merge_actions(t, s, ["OrderID"]).collect()
     assert sorted((r.ProductKey, r.Quantity, r.action) for r in rows) == [(3, 9, "update"), (3, 9, "update")]
+
+
+def test_changed_rows_count_copies_on_both_sides(spark):
+    a = spark.createDataFrame([(1, 1, 5), (1, 1, 5), (2, 1, None), (3, 1, 3)], SCHEMA)
+    b = spark.createDataFrame([(1, 1, 5), (2, 1, None), (3, 1, 4)], SCHEMA)
+    assert mg.rows_changed(a, b) == a.exceptAll(b).count() + b.exceptAll(a).count() == 3
+    assert mg.rows_changed(a, a) == 0
+
+
+def test_changes_are_applied_part_by_part(spark, tmp_path):
+    t, s = spark.createDataFrame(TARGET, SCHEMA), spark.createDataFrame(SOURCE, SCHEMA)
+    on = ["OrderID", "ProductKey"]
+    mg.row_changes(t, s, on).where("action != 'unchanged'").write.parquet(str(tmp_path / "changes"))
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    after = mg.apply_changes(t, changes, on, "part", lambda side: F.coalesce(F.col(f"Quantity{side}"), F.lit(0)) % 2)
+    assert sorted(map(tuple, after.drop("part").collect()), key=str) == sorted(SOURCE, key=str)
+    assert all(r.part == (r.Quantity or 0) % 2 for r in after.collect())
+    assert after._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("rangepartitioning") == 1
