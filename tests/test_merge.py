@@ -62,3 +62,23 @@ def test_changes_are_applied_part_by_part(spark, tmp_path):
     assert sorted(map(tuple, after.drop("part").collect()), key=str) == sorted(SOURCE, key=str)
     assert all(r.part == (r.Quantity or 0) % 2 for r in after.collect())
     assert after._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("rangepartitioning") == 1
+
+
+def test_a_joined_source_is_not_shuffled_again(spark):
+    """Only the target is shuffled for the comparison; the source lies by order since its join."""
+    on, limit = ["OrderID", "ProductKey"], "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")
+        t, s = spark.createDataFrame(TARGET, SCHEMA), spark.createDataFrame(SOURCE, SCHEMA)
+        orders = spark.createDataFrame([(n, n % 2) for n in range(10, 14)], "OrderID long, Customer int")
+        changes = mg.row_changes(t.join(orders, "OrderID"), s.join(orders, "OrderID"), on)
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("Union") < plan.index("Exchange") and plan.count("Exchange") == 4
+        got = {(r.OrderID, r.ProductKey): (r.action, r.QuantityBefore, r.QuantityAfter) for r in changes.collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert got == {
+        (10, 1): ("unchanged", 5, 5), (10, 2): ("update", 3, 4), (11, 1): ("delete", 7, None),
+        (12, 1): ("insert", None, 2), (12, 3): ("insert", None, 6), (13, 1): ("update", 9, None),
+    }
