@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stri
 
 from starload.llm.staging import free_name, read_table, shuffle_parts, stage_by, text_of, tokenizer_file
 from starload.llm.words import slices, split_words, word_encoder
+from starload.llm.workers import release_memory, releasing
 
 BLOCK_CHARS = 16_000_000  # a block is closed after so many characters; one document is never split
 RUN_BITS = 32  # a row's place in its run of rows; the run's number stands above
@@ -151,6 +152,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
         encoder.forget()  # no other task sees these words
 
     def put_back(rows: pa.Table, lists: pa.Table) -> pa.Table:
+        release_memory()  # that of the block before
         where = [np.cumsum(_unpacked_numbers(x), dtype=np.int64) for x in lists["places"].to_pylist()]
         sizes = [_unpacked_numbers(x).astype(np.int64) for x in lists["lengths"].to_pylist()]
         flat = np.concatenate([_unpacked_numbers(x) for x in lists["word_ids"].to_pylist()]).astype(np.int32)
@@ -175,9 +177,9 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
         return pa.table([*(rows[c] for c in kept), column], names=[*kept, ids])
 
     texts = docs.select(*(F.col(f"`{c}`") for c in keep.columns), text_of(text).alias(codes))
-    table = stage_by(texts.mapInArrow(split, schema), "word-blocks", block, parts)
+    table = stage_by(texts.mapInArrow(releasing(split), schema), "word-blocks", block, parts)
     lists = table.where(F.col(part).isNotNull()).repartition(parts, part).select(block, words, places)
-    found = lists.mapInArrow(look_up, "block string, places binary, lengths binary, word_ids binary")
+    found = lists.mapInArrow(releasing(look_up), "block string, places binary, lengths binary, word_ids binary")
     rows = table.where(F.col(part).isNull()).select(*(F.col(f"`{c}`") for c in keep.columns), block, run, codes, places)
     out = StructType([*(StructField(f.name, f.dataType) for f in keep.schema), StructField(ids, ArrayType(IntegerType()))])
     return rows.groupBy(block).cogroup(found.groupBy("block")).applyInArrow(put_back, out)
@@ -229,7 +231,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "de
                 yield pa.RecordBatch.from_arrays([*batch.columns, joined], names=names)
                 start = end
 
-    return rest.mapInArrow(join, StructType([*(StructField(f.name, f.dataType) for f in rest.schema), StructField(text, StringType())]))
+    return rest.mapInArrow(releasing(join), StructType([*(StructField(f.name, f.dataType) for f in rest.schema), StructField(text, StringType())]))
 
 
 def encode_and_decode_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 
 from starload.llm.staging import free_name, read_table, text_of
 from starload.llm.words import slices
+from starload.llm.workers import releasing
 
 WINDOW = 5
 SHARE = 0.8
@@ -255,7 +256,7 @@ def contaminated_documents(
                 columns = list(zip(*out)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=names)
 
-        return rows.mapInArrow(run, f"`{key}` long, `{item}` long, share double")
+        return rows.mapInArrow(releasing(run), f"`{key}` long, `{item}` long, share double")
 
     found = None
     for block in _blocks(benchmark, item, item_text):
@@ -276,7 +277,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                 keep = pa.array([not shared.value.matches(*reader.read(t.as_py())) for t in batch.columns[-1]], pa.bool_())
                 yield pa.RecordBatch.from_arrays(batch.columns[:-1], names=names).filter(keep)
 
-        return rows.withColumn(value, text_of(text)).mapInArrow(run, schema)
+        return rows.withColumn(value, text_of(text)).mapInArrow(releasing(run), schema)
 
     for block in _blocks(benchmark, item, item_text):
         docs = clean(docs, docs.sparkSession.sparkContext.broadcast(block))

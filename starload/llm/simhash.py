@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starload.llm.components import connected_components
 from starload.llm.staging import free_name, read_table, stage, text_of
+from starload.llm.workers import releasing
 
 BUCKET = 64  # largest number of fingerprints in a bucket that are compared pair by pair
 MAX_BITS = 2  # the buckets and the one-bit neighbours are complete up to this distance
@@ -77,7 +78,7 @@ def with_fingerprints(docs: DataFrame, text: str, name: str, shingle: int, keep_
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.int64())], names=[*kept, name])
 
     fields = [StructField(c, docs.schema[c].dataType) for c in kept]
-    return rows.mapInArrow(add, StructType([*fields, StructField(name, LongType())]))
+    return rows.mapInArrow(releasing(add), StructType([*fields, StructField(name, LongType())]))
 
 
 def pivot_distances(fp: str, patterns: list[int] = PATTERNS) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from starload.llm.staging import free_name, read_table, text_of
 from starload.llm.words import slices
+from starload.llm.workers import releasing
 
 DIMS = 8
 FILTERS = 6  # per width
@@ -269,7 +270,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 words.append(found[found >= 0].tobytes() if len(parts) <= TRAIN_WORDS else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), batch.column(2)], names=["doc_id", "words", "toxic"])
 
-    rows = texts.join(F.broadcast(sample), "doc_id").mapInArrow(to_hashes, "doc_id long, words binary, toxic int")
+    rows = texts.join(F.broadcast(sample), "doc_id").mapInArrow(releasing(to_hashes), "doc_id long, words binary, toxic int")
     found = {r.doc_id: r for r in rows.where(F.col("words").isNotNull()).collect()}  # one text of each id
     order = sorted(found.values(), key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
     return fit([np.frombuffer(r.words, "<i8") for r in order], np.array([r.toxic for r in order], int), toxic_share)
@@ -289,7 +290,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str =
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=names)
 
     schema = StructType([*(StructField(f.name, f.dataType) for f in rest.schema), StructField(name, DoubleType())])
-    return rest.withColumn(value, text_of(text)).mapInArrow(add, schema)
+    return rest.withColumn(value, text_of(text)).mapInArrow(releasing(add), schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
