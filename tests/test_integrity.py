@@ -1,6 +1,6 @@
 import itertools
 
-from starload.operators.integrity import dimension_checks, overlapping_pairs, validate_foreign_keys
+from starload.operators.integrity import dimension_checks, key_blocks, overlapping_pairs, validate_foreign_keys
 from starload.specs import INCREMENTAL, DimensionSpec, ForeignKey
 
 SPEC = DimensionSpec("Dim", ("id",), ("name",), "key")
@@ -15,6 +15,23 @@ def test_null_keys_pass_orphans_reported(spark):
     assert (r.constraint_name, r.orphan_rows, r.null_rows, r.passed) == ("fkP", 2, 1, False)
 
 
+def test_orphans_among_neighbouring_and_negative_keys(spark):
+    keys = [-65, -64, -1, 0, 1, 63, 64, 2**40, None]
+    facts = spark.createDataFrame([(k, str(k)) for k in keys * 2], "k long, t string")
+    fks = [ForeignKey("number", "Fact", "k", "Dim", "k"), ForeignKey("text", "Fact", "t", "Dim", "t")]
+    for lost in keys[:-1]:
+        dim = spark.createDataFrame([(k, str(k)) for k in [*keys, 7] if k != lost], "k long, t string")
+        got = [tuple(r) for r in validate_foreign_keys(facts, {"Dim": dim}, fks).collect()]
+        assert got == [("number", 2, 2, False), ("text", 2, 0, False)]
+    got = [tuple(r) for r in validate_foreign_keys(facts, {"Dim": facts}, fks).collect()]
+    assert got == [("number", 0, 2, True), ("text", 0, 0, True)]
+
+
+def test_key_check_moves_few_rows(spark):
+    blocks = key_blocks(spark.range(1, 6401), "id")
+    assert blocks.count() == 101
+
+
 def test_overlap_count_matches_pairwise_check(spark):
     rows = [(1, 1, "a", 1, 5, 0), (2, 1, "b", 3, 7, 0), (3, 1, "c", 5, None, 1), (4, 1, "d", 6, 6, 0),
             (5, 2, "e", 1, 2, 0), (6, 2, "f", 2, None, 1), (7, 3, "g", 4, None, 1), (8, 3, "h", 4, 9, 0)]
