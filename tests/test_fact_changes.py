@@ -141,6 +141,7 @@ def test_incomplete_extract_is_refused(spark, sources):
     load = IncrementalLoad(wh, sources | {"order_headers": broken}, dates[1], options=options)
     report = load.execute().collect()
     assert report[-1].Status == -1 and "FactOrders loses" in report[-1].Message and wh.published == before
+    assert "FactOrders" not in load.run.staged  # no month was written for it
     assert wh.read_side_table(load.run.run_id, "StatusReport").count() == 4
     complete = IncrementalLoad(wh, sources, dates[1], options=options)
     assert all(r.Status == 1 for r in complete.execute().collect())
