@@ -21,9 +21,9 @@ from starload.operators import merge as mg
 from starload.operators.changes import extract_changes
 from starload.operators import scd2
 from starload.operators.integrity import dimension_checks
-from starload.operators.keys import key_versions
+from starload.operators.keys import add_value, key_versions
 from starload.plans import star
-from starload.runtime import new_folder
+from starload.runtime import new_folder, written
 from starload.plans.loads import (
     LEGACY_MODE,
     FullReload,
@@ -53,16 +53,23 @@ MIDDLE_EXTRACT = "1999-07-01"
 FIRST_EXTRACT = "1998-07-01"
 
 MONTHLY_SALES = """
-SELECT d.MonthKey, d.MonthName, p.ProductCategoryName, c.CustomerCountry,
-       count(DISTINCT f.OrderID) AS orders,
-       count(*) AS order_lines,
-       sum(CAST(f.ActualOrderQuantity AS bigint)) AS quantity,
-       CAST(sum(f.ActualOrderUnitPrice * f.ActualOrderQuantity) AS decimal(31, 2)) AS sales
-FROM sales_FactOrders f
-JOIN sales_DimDates d ON d.DateKey = f.OrderDateKey
-JOIN sales_DimProducts p ON p.ProductKey = f.ProductKey
-JOIN sales_DimCustomers c ON c.CustomerKey = f.CustomerKey
-GROUP BY ALL
+WITH sold AS (
+    SELECT d.MonthKey, f.Category, f.Country, f.OrderID, count(*) AS order_lines,
+           sum(CAST(f.ActualOrderQuantity AS bigint)) AS quantity,
+           sum(f.ActualOrderUnitPrice * f.ActualOrderQuantity) AS sales
+    FROM sales_LabelledFacts f
+    JOIN sales_DimDates d ON d.DateKey = f.OrderDateKey
+    GROUP BY d.MonthKey, f.Category, f.Country, f.OrderID
+), totals AS (
+    SELECT MonthKey, Category, Country, count(*) AS orders, sum(order_lines) AS order_lines,
+           sum(quantity) AS quantity, CAST(sum(sales) AS decimal(31, 2)) AS sales
+    FROM sold GROUP BY MonthKey, Category, Country
+)
+SELECT MonthKey, MonthName, ProductCategoryName, CustomerCountry, orders, order_lines, quantity, sales
+FROM totals
+JOIN (SELECT DISTINCT MonthKey, MonthName FROM sales_DimDates) USING (MonthKey)
+JOIN sales_Categories USING (Category)
+JOIN sales_Countries USING (Country)
 """
 
 
@@ -515,8 +522,25 @@ def monthly_sales_report(spark: SparkSession, source_dir: str, extract_date=LAST
 
     The tables become session views named ``sales_DimProducts`` and so on.
     """
-    _warehouse_after(spark, _sources(spark, source_dir), extract_date).create_views("sales_")
-    return spark.sql(MONTHLY_SALES)
+    return monthly_sales(_warehouse_after(spark, _sources(spark, source_dir), extract_date))
+
+
+def monthly_sales(wh: Warehouse) -> DataFrame:
+    """``MONTHLY_SALES`` of a warehouse.
+
+    Facts are counted by numbers for their category and country, the smallest surrogate key with that name; names come last.
+    """
+    wh.create_views("sales_")
+    facts = wh.read("FactOrders")
+    for spec, name, number, view in ((star.PRODUCTS, "ProductCategoryName", "Category", "sales_Categories"),
+                                     (star.CUSTOMERS, "CustomerCountry", "Country", "sales_Countries")):
+        members, key = wh.read(spec.name).select(spec.surrogate_key, name), spec.surrogate_key
+        names = written(members.groupBy(name).agg(F.min(key).alias(number)), "names")
+        names.createOrReplaceTempView(view)
+        numbered = members.alias("m").join(names.alias("n"), F.col(f"m.{name}").eqNullSafe(F.col(f"n.{name}"))).select(key, number)
+        facts = add_value(facts, numbered, key, number)
+    facts.createOrReplaceTempView("sales_LabelledFacts")
+    return wh.spark.sql(MONTHLY_SALES)
 
 
 def _warehouse_after(spark, sources, through, options=IncrementalOptions()):
