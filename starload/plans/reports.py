@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.calendar import fill_dim_dates
+from starload.operators.keys import add_value
 from starload.operators.merge import DELETE, INSERT, UNCHANGED, row_changes
 from starload.plans.loads import FullReload, replay_dimension, replay_loads, require_success
 from starload.plans.star import Snapshot, fact_orders_source
+from starload.runtime import written
 from starload.sources.extracts import as_date, read_sources
 from starload.sources.warehouse import Warehouse
 from starload.specs import FLUSH_FILL
@@ -33,20 +35,19 @@ GROUP BY d.YearKey, p.ProductCategoryID, n.current_category
 
 RETENTION = """
 WITH bought AS (
-    SELECT c.CustomerID, d.QuarterKey AS order_quarter, count(DISTINCT f.OrderID) AS orders,
+    SELECT f.Customer, d.QuarterKey AS order_quarter, count(DISTINCT f.OrderID) AS orders,
            sum(f.ActualOrderUnitPrice * f.ActualOrderQuantity) AS sales
     FROM {facts} f
     JOIN {dates} d ON d.DateKey = f.OrderDateKey
-    JOIN {customers} c ON c.CustomerKey = f.CustomerKey
-    GROUP BY c.CustomerID, d.QuarterKey
+    GROUP BY f.Customer, d.QuarterKey
 ), first AS (
-    SELECT CustomerID, min(order_quarter) AS first_quarter FROM bought GROUP BY CustomerID
+    SELECT Customer, min(order_quarter) AS first_quarter FROM bought GROUP BY Customer
 ), cohorts AS (
     SELECT first_quarter, count(*) AS cohort_customers FROM first GROUP BY first_quarter
 )
 SELECT first_quarter, order_quarter, any_value(cohort_customers) AS cohort_customers,
        count(*) AS active_customers, sum(orders) AS orders, CAST(sum(sales) AS decimal(31, 2)) AS sales
-FROM bought JOIN first USING (CustomerID) JOIN cohorts USING (first_quarter)
+FROM bought JOIN first USING (Customer) JOIN cohorts USING (first_quarter)
 GROUP BY first_quarter, order_quarter
 """
 
@@ -71,15 +72,24 @@ def customer_retention_by_quarter(spark: SparkSession, source_dir: str, extract_
     """
     wh = Warehouse.create(spark)
     replay_loads(wh, read_sources(spark, source_dir), extract_date)
-    tables = {name: wh.read(t) for name, t in (("facts", "FactOrders"), ("dates", "DimDates"), ("customers", "DimCustomers"))}
-    return spark.sql(RETENTION, **tables)
+    return spark.sql(RETENTION, facts=facts_by_customer(wh), dates=wh.read("DimDates"))
 
 
-def _by_business_key(wh: Warehouse) -> DataFrame:
-    """Facts with business keys in place of surrogate ones: one row for each (OrderID, ProductID)."""
-    product = wh.read("DimProducts").select("ProductKey", "ProductID")
-    customer = wh.read("DimCustomers").select("CustomerKey", "CustomerID")
-    return wh.read("FactOrders").join(product, "ProductKey").join(customer, "CustomerKey").drop("ProductKey", "CustomerKey")
+def facts_by_customer(wh: Warehouse) -> DataFrame:
+    """Facts with ``Customer``, one number for all versions of a customer, in place of the version's key."""
+    versions = wh.read("DimCustomers").select("CustomerID", "CustomerKey")
+    return add_value(wh.read("FactOrders"), _numbered(versions, versions), "CustomerKey", "Customer")
+
+
+def _numbered(versions: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Customer versions with ``Customer``, the smallest ``CustomerKey`` that ``numbers`` has for their id."""
+    return versions.join(numbers.groupBy("CustomerID").agg(F.min("CustomerKey").alias("Customer")), "CustomerID")
+
+
+def _by_business_key(wh: Warehouse, customers: DataFrame) -> DataFrame:
+    """Facts by ``ProductID`` and the ``Customer`` numbers of ``customers``: one row for each (OrderID, ProductID)."""
+    facts = add_value(wh.read("FactOrders"), wh.read("DimProducts"), "ProductKey", "ProductID")
+    return add_value(facts, customers, "CustomerKey", "Customer")
 
 
 def compare_warehouses(reloaded: Warehouse, incremental: Warehouse) -> DataFrame:
@@ -89,11 +99,14 @@ def compare_warehouses(reloaded: Warehouse, incremental: Warehouse) -> DataFrame
     ``customer_in_reload`` give the usual cause: the reload only has members of its one extract, the incremental
     dimensions keep those that a later extract drops or rejects.
     """
-    left, right = _by_business_key(reloaded), _by_business_key(incremental)
-    pairs = _differences(left, right)
-    known = lambda table, key, name: reloaded.read(table).select(F.col(key), F.lit(True).alias(name))
-    found = pairs.join(known("DimProducts", "ProductID", "_product"), "ProductID", "left").join(
-        known("DimCustomers", "CustomerID", "_customer"), "CustomerID", "left")
+    versions = [wh.read("DimCustomers").select("CustomerID", "CustomerKey") for wh in (reloaded, incremental)]
+    # Keys of the two warehouses overlap, so those of the second count as negative in the numbers that both sides share.
+    numbers = versions[0].unionByName(versions[1].withColumn("CustomerKey", -F.col("CustomerKey")))
+    customers = [written(_numbered(v, numbers), "customer-numbers") for v in versions]
+    pairs = _differences(*[_by_business_key(wh, c) for wh, c in zip((reloaded, incremental), customers)])
+    known = lambda rows, key, name: rows.select(key).distinct().withColumn(name, F.lit(True))
+    found = pairs.join(known(reloaded.read("DimProducts"), "ProductID", "_product"), "ProductID", "left").join(
+        known(customers[0], "Customer", "_customer"), "Customer", "left")
     return found.select("OrderID", "ProductID", "difference", F.col("_product").isNotNull().alias("product_in_reload"),
                         F.col("_customer").isNotNull().alias("customer_in_reload"))
 
@@ -102,8 +115,8 @@ def _differences(reloaded: DataFrame, incremental: DataFrame) -> DataFrame:
     """Keys that are not the same on both sides, with the incremental side's customer where it has one."""
     pairs = row_changes(reloaded, incremental, ["OrderID", "ProductID"]).where(F.col("action") != UNCHANGED)
     kind = F.when(F.col("action") == DELETE, "only_reload").when(F.col("action") == INSERT, "only_incremental").otherwise("changed")
-    customer = F.when(F.col("action") == DELETE, F.col("CustomerIDBefore")).otherwise(F.col("CustomerIDAfter"))
-    return pairs.select("OrderID", "ProductID", kind.alias("difference"), customer.alias("CustomerID"))
+    customer = F.when(F.col("action") == DELETE, F.col("CustomerBefore")).otherwise(F.col("CustomerAfter"))
+    return pairs.select("OrderID", "ProductID", kind.alias("difference"), customer.alias("Customer"))
 
 
 def compare_reload_with_incremental(spark: SparkSession, source_dir: str, extract_date=LAST_EXTRACT) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from starload.functions.calendar import fill_dim_dates
-from starload.plans import jobs
+from starload.plans import jobs, reports
 from starload.plans.loads import _Run
 from starload.sources.warehouse import Warehouse
 
@@ -41,3 +41,18 @@ def test_monthly_sales_name_their_groups_without_moving_facts_to_the_dimensions(
     assert not [x for x in moved(sales) if "ProductKey" in x or "CustomerKey" in x]
     assert {(r.MonthKey, r.ProductCategoryName, r.CustomerCountry, r.orders, r.order_lines, r.quantity, r.sales) for r in sales.collect()} == {
         (199501, "tea", "UK", 2, 2, 3, Decimal("8.00")), (199501, None, "UK", 1, 1, 1, Decimal("1.00")), (199506, "ham", None, 1, 1, None, None)}
+
+
+def test_versions_of_a_customer_count_as_one_without_moving_facts(star):
+    facts = reports.facts_by_customer(star)
+    assert {(r.OrderID, r.Customer) for r in facts.collect()} == {(1, 1), (2, 1), (3, 2)}
+    assert not [x for x in moved(facts) if "CustomerKey" in x]
+
+
+def test_warehouses_are_compared_by_business_keys(spark, star):
+    other = warehouse(spark, [(1, 11, None), (2, 10, "tea")], [(1, "B", None), (2, "A", "UK")],
+                      [(1, 2, 19950105, 2, "2.50", 2), (1, 1, 19950105, 1, "1.00", 1), (4, 2, 19950105, 2, "1.00", 1)])
+    found = reports.compare_warehouses(other, star)
+    assert not [x for x in moved(found) if "ProductKey" in x or "CustomerKey" in x]
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 11, "changed", True, True), (4, 10, "only_reload", True, True), (2, 10, "only_incremental", True, True), (3, 12, "only_incremental", False, True)}
