@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 
 from starload.functions.calendar import fill_dim_dates
+from starload.operators.keys import with_unknown_key
 from starload.plans import jobs, reports
 from starload.plans.loads import _Run
+from starload.plans.star import CUSTOMERS, PRODUCTS
 from starload.sources.warehouse import Warehouse
 
 
@@ -56,3 +58,12 @@ def test_warehouses_are_compared_by_business_keys(spark, star):
     assert not [x for x in moved(found) if "ProductKey" in x or "CustomerKey" in x]
     assert {tuple(r) for r in found.collect()} == {
         (1, 11, "changed", True, True), (4, 10, "only_reload", True, True), (2, 10, "only_incremental", True, True), (3, 12, "only_incremental", False, True)}
+
+
+def test_unknown_members_are_found_without_moving_rows(spark, star):
+    lines = spark.createDataFrame([(1, 10), (2, 13), (3, 75)], "order_id long, product_id long")
+    unknown = with_unknown_key(lines, star.read("DimProducts"), PRODUCTS, "product_id")
+    assert {tuple(r) for r in unknown.collect()} == {(2, 13), (3, 75)}
+    assert not moved(unknown)
+    texts = spark.createDataFrame([(1, "A"), (2, "Z")], "order_id long, customer_id string")
+    assert {r.order_id for r in with_unknown_key(texts, star.read("DimCustomers"), CUSTOMERS, "customer_id").collect()} == {2}
